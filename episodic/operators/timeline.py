@@ -121,8 +121,18 @@ def build_timeline(
     )
     # Least reading time more than gap_ms later, inside bucket + lookahead
     # (descending order, so the frame grows and each row costs O(1)).
-    w_desc = Window.partitionBy("vin", "bucket").orderBy(F.desc("ts")).rangeBetween(W_UNB, -(gap_ms + 1))
-    tt = tt.withColumn("after_local", F.min("ts").over(w_desc)).where(~F.col("la")).drop("la")
+    desc = Window.partitionBy("vin", "bucket").orderBy(F.desc("ts"))
+    tt = tt.withColumn("after_local", F.min("ts").over(desc.rangeBetween(W_UNB, -(gap_ms + 1))))
+    # End of the in-bucket span of each row: the latest row, scanning down
+    # from it, that has no next reading of its bucket within idle_ms
+    # (lookahead rows sort first and count as "no next").
+    nxt = F.lag("ts").over(desc)
+    nxt_la = F.lag("la").over(desc)
+    is_end = nxt.isNull() | nxt_la | ((nxt - ts) > F.lit(idle_ms))
+    tt = tt.withColumn("is_end", is_end).where(~F.col("la")).drop("la")
+    tt = tt.withColumn(
+        "local_end", F.last(F.when(F.col("is_end"), ts), ignorenulls=True).over(desc.rowsBetween(W_UNB, W_CUR))
+    ).drop("is_end")
 
     # 3a. Spans inside each bucket.
     _, local_start = _running_start(ts, idle_ms, ("vin", "bucket"))
@@ -134,6 +144,7 @@ def build_timeline(
         F.min("ts").alias("first"),
         F.max("ts").alias("last"),
         F.max("local_start").alias("last_start"),
+        F.min("local_end").alias("first_end"),
         F.min(F.when(ts > bstart + F.lit(gap_ms), ts)).alias("first_after"),
     )
     wb = Window.partitionBy("vin").orderBy("bucket")
@@ -152,20 +163,46 @@ def build_timeline(
             "next_after",
             F.when(F.lead("bucket").over(wb) == F.col("bucket") + 1, F.lead("first_after").over(wb)),
         )
-        .select("vin", "bucket", "first", "carry", "next_after")
+        # Span end of the bucket's last session, carried from the right: it
+        # ends here unless it merges into the next bucket's first session,
+        # which ends there unless that bucket is one session that merges on.
+        .withColumn("next_merge", F.coalesce(F.lead("merge").over(wb), F.lit(False)))
+        .withColumn("next_single", F.lead(single).over(wb))
+        .withColumn("next_first_end", F.lead("first_end").over(wb))
+        .withColumn(
+            "rreset",
+            F.when(~F.col("next_merge"), F.col("last")).when(~F.col("next_single"), F.col("next_first_end")),
+        )
+        .withColumn(
+            "h",
+            F.last("rreset", ignorenulls=True).over(
+                Window.partitionBy("vin").orderBy(F.desc("bucket")).rowsBetween(W_UNB, W_CUR)
+            ),
+        )
+        .withColumn("vin_last", F.max("last").over(Window.partitionBy("vin")))
+        .select("vin", "bucket", "first", "carry", "next_after", "last_start", "first_end", "h", "vin_last")
     )
     labeled = keep(
         t.join(summ, ["vin", "bucket"])
         .withColumn("span_start", F.when(F.col("local_start") == F.col("first"), F.col("carry")).otherwise(F.col("local_start")))
         .withColumn("after_gap", F.coalesce(F.col("after_local"), F.col("next_after")))
-        .select("vin", "bucket", "ts", "cnt", "w", "mask", "odos", "span_start", "after_gap")
+        .withColumn(
+            "span_last",
+            F.when(
+                F.col("local_start") == F.col("first"),
+                F.when(F.col("last_start") == F.col("first"), F.col("h")).otherwise(F.col("first_end")),
+            )
+            .when(F.col("local_start") == F.col("last_start"), F.col("h"))
+            .otherwise(F.col("local_end")),
+        )
+        .select("vin", "bucket", "ts", "cnt", "w", "mask", "odos", "span_start", "span_last", "vin_last", "after_gap")
     )
 
     # Spans: partial aggregation leaves about one row per (vin, bucket, span).
-    spans = labeled.groupBy("vin", "span_start").agg(F.max("ts").alias("last_ms"), F.sum("cnt").alias("readings"))
-    spans = spans.withColumn(
-        "has_later", F.col("last_ms") < F.max("last_ms").over(Window.partitionBy("vin"))
+    spans = labeled.groupBy("vin", "span_start").agg(
+        F.max("ts").alias("last_ms"), F.sum("cnt").alias("readings"), F.max("vin_last").alias("vin_last")
     )
+    spans = spans.withColumn("has_later", F.col("last_ms") < F.col("vin_last"))
 
     # 4. Firings, one per (vin, alarm, ts), and episodes per (vin, alarm).
     fir = labeled.select(
@@ -173,6 +210,8 @@ def build_timeline(
         "bucket",
         "ts",
         "span_start",
+        "span_last",
+        "vin_last",
         "after_gap",
         "odos",
         F.explode(F.expr(f"filter(sequence(0, {k - 1}), i -> ((mask >> i) & 1) = 1)")).alias("pos"),
@@ -190,6 +229,8 @@ def build_timeline(
         F.max(F.when(ts == F.col("lstart"), F.col("odo"))).alias("odo0"),
         F.max_by("after_gap", "ts").alias("after_gap"),
         F.first("span_start").alias("span_start"),
+        F.first("span_last").alias("span_last"),
+        F.first("vin_last").alias("vin_last"),
         F.max_by("nxt", "ts").alias("nxt"),
         F.max(F.col("lstart") == F.col("bfirst")).alias("is_first"),
     )
@@ -201,6 +242,8 @@ def build_timeline(
         F.col("lend").alias("end_ms"),
         F.col("odo0").alias("start_mileage"),
         "span_start",
+        "span_last",
+        "vin_last",
         "after_gap",
         F.col("nxt").alias("next_start"),
     )
@@ -218,6 +261,8 @@ def build_timeline(
         F.max("lend").alias("end_ms"),
         F.min_by("odo0", "lstart").alias("start_mileage"),
         F.min_by("span_start", "lstart").alias("span_start"),
+        F.max("span_last").alias("span_last"),
+        F.max("vin_last").alias("vin_last"),
         F.max_by("after_gap", "lend").alias("after_gap"),
         F.max_by("nx", "lend").alias("next_start"),
     ).drop("gid")
@@ -239,7 +284,7 @@ def as_of_column(tl: Timeline, as_of_ms: int | None) -> Column:
     subquery, evaluated by Spark, not collected by this code)."""
     if as_of_ms is not None:
         return F.lit(int(as_of_ms)).cast("bigint")
-    return tl.spans.agg(F.max("last_ms")).scalar()
+    return tl.readings.agg(F.max("ts")).scalar()
 
 
 def span_table(tl: Timeline, as_of_ms: int | None = None) -> DataFrame:
@@ -261,12 +306,19 @@ def episodes_with_spans(tl: Timeline, as_of_ms: int | None = None) -> DataFrame:
 
     ``close_any``: the first alarm reading of the vehicle in the span more than
     ``gap_ms`` after the episode's end.  ``next_own``: the start of the next
-    episode of the same alarm in the span.
+    episode of the same alarm in the span.  Span facts travel with the
+    readings, so no join is needed here.
     """
-    spans = span_table(tl, as_of_ms).withColumnRenamed("first_ms", "span_start")
-    e = tl.episodes.join(spans.select("vin", "span_start", "last_ms", "expires_ms", "expired"), ["vin", "span_start"])
+    as_of = as_of_column(tl, as_of_ms)
+    last = F.col("span_last")
 
     def in_span(c: Column) -> Column:
-        return F.when(c <= F.col("last_ms"), c)
-
-    return e.withColumn("close_any", in_span(F.col("after_gap"))).withColumn("next_own", in_span(F.col("next_start")))
+        return F.when(c <= last, c)
+
+    return (
+        tl.episodes.withColumn("last_ms", last)
+        .withColumn("expires_ms", last + F.lit(tl.idle_ms))
+        .withColumn("expired", (last < F.col("vin_last")) | (last + F.lit(tl.idle_ms) < as_of))
+        .withColumn("close_any", in_span(F.col("after_gap")))
+        .withColumn("next_own", in_span(F.col("next_start")))
+    )
