@@ -206,3 +206,26 @@ def updates_as_string_json(updates: DataFrame) -> DataFrame:
     )
     return updates.select("vin", "alarm", "start_ms", "status", F.to_json(obj).alias("json"))
 
+
+
+def alarm_cooccurrence(alarm_readings: DataFrame, alarms: Sequence[str]) -> DataFrame:
+    """Pairs of catalog alarms that fire on the same reading: readings with
+    both, and distinct vehicles.  Each reading yields at most one row per
+    pair of its own firing alarms (bounded by the catalog size), and the
+    counts are partially aggregated before the shuffle."""
+    pos = F.array(*[F.lit(a) for a in alarms])
+    fired = F.filter(pos, lambda a: F.element_at(F.col("alarms"), a).isNotNull())
+    pairs = alarm_readings.select("vin", fired.alias("fired")).select(
+        "vin",
+        F.explode(
+            F.flatten(
+                F.transform(
+                    F.col("fired"),
+                    lambda a, i: F.transform(F.slice(F.col("fired"), i + 2, F.size("fired")), lambda b: F.struct(a.alias("alarm_a"), b.alias("alarm_b"))),
+                )
+            )
+        ).alias("p"),
+    )
+    return pairs.groupBy(F.col("p.alarm_a").alias("alarm_a"), F.col("p.alarm_b").alias("alarm_b")).agg(
+        F.count(F.lit(1)).alias("readings"), F.countDistinct("vin").alias("vehicles")
+    )

@@ -291,6 +291,11 @@ def overlapping_alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.overlapping_episodes(_episodes(spark, tables_dir), _alarms(spark, tables_dir))
 
 
+def alarm_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which alarms fire together on one reading, and on how many vehicles."""
+    return reports.alarm_cooccurrence(filter_alarm_readings(spark, tables_dir), _alarms(spark, tables_dir))
+
+
 # --- diagnostic reports -------------------------------------------------------------
 
 

@@ -90,3 +90,20 @@ def test_reports_against_brute_force(spark, data_dir):
                     ov = min(a.end_ms, b.end_ms) - max(a.start_ms, b.start_ms)
                     brute[(vin, a.alarm, a.start_ms, b.alarm, b.start_ms, ov)] += 1
     assert pairs == brute
+
+
+def test_alarm_cooccurrence_against_brute_force(spark, data_dir):
+    from episodic.plans import queries as Q
+
+    tables = f"{data_dir}/odd"
+    got = Counter({(r.alarm_a, r.alarm_b): (r.readings, r.vehicles) for r in Q.alarm_cooccurrence(spark, tables).collect()})
+    readings = Q.filter_alarm_readings(spark, tables).collect()
+    pos = {a: i for i, a in enumerate(ALARMS)}
+    n, vins = Counter(), {}
+    for r in readings:
+        fired = sorted(r.alarms, key=pos.get)
+        for i, a in enumerate(fired):
+            for b in fired[i + 1 :]:
+                n[(a, b)] += 1
+                vins.setdefault((a, b), set()).add(r.vin)
+    assert got == Counter({k: (n[k], len(vins[k])) for k in n})
