@@ -122,6 +122,16 @@ class Tracker:
                 out.append((vin, p, start, last, OPENED, odo, st.span_last, True))
 
 
+def _compact(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row per distinct (time, alarm set): least mileage and line count
+    (``cnt``, 1 per line when absent)."""
+    if "cnt" not in pdf.columns:
+        pdf = pdf.assign(cnt=1)
+    return pdf.groupby(["ts", "mask"], as_index=False, sort=False).agg(
+        veh_odo=("veh_odo", "min"), cnt=("cnt", "sum")
+    )
+
+
 def _readings_by_time(pdf: pd.DataFrame, n: int):
     """Readings of one vehicle merged per time: firing positions, least
     mileage per firing alarm, and the weight (twice the alarms firing,
@@ -131,7 +141,7 @@ def _readings_by_time(pdf: pd.DataFrame, n: int):
     bits = ((masks[:, None] >> np.arange(n)) & 1).astype(bool)
     odo = pdf["veh_odo"].to_numpy(dtype=float)
     ts = pdf["ts"].to_numpy(dtype=np.int64)
-    weight = 2 * bits.sum(axis=1)
+    weight = 2 * bits.sum(axis=1) * pdf["cnt"].to_numpy(dtype=np.int64)
     for t in np.unique(ts):
         sel = ts == t
         b = bits[sel]
@@ -165,7 +175,10 @@ def make_state_function(n_alarms: int, gap_ms: int, idle_ms: int, policy: str =
             tracker.expire(vin, st, out)
             state.remove()
         else:
-            pdf = pd.concat(list(pdfs), ignore_index=True)
+            # Each Arrow chunk is compacted as it arrives, so copies of a
+            # line never pile up in memory.
+            parts = [_compact(c[["ts", "mask", "veh_odo"]]) for c in pdfs]
+            pdf = _compact(pd.concat(parts, ignore_index=True))
             st = VehicleState.load(state)
             if st.span_last is not None:
                 # Readings older than the vehicle's clock are late: dropped.
