@@ -81,26 +81,36 @@ def timed_out(tl: Timeline, policy: str = "any_alarm", as_of_ms: int | None = No
     return _rows(e, tl.alarms, F.col("end_ms"), TIMED_OUT, F.col("expires_ms"), keep_pos)
 
 
-def repeated_closes(tl: Timeline, keep_pos: bool = False) -> DataFrame:
+REPEAT_JOIN_MS = 60_000
+
+
+def repeated_closes(tl: Timeline, keep_pos: bool = False, join_ms: int = REPEAT_JOIN_MS) -> DataFrame:
     """The stale re-reports of ``repeat``: for each episode and each alarm
     reading of its span after ``end + gap`` and before its alarm recurs,
-    ``2 n`` identical status-0 rows.  A range join on (vehicle, bucket)."""
+    ``2 n`` identical status-0 rows.
+
+    A range join on (vehicle, ``join_ms`` time slot): each stale range is
+    filed under the slots it covers, so candidate pairs beyond the output
+    are limited to the readings of its first and last slot.
+    """
     e = episodes_with_spans(tl)
     lo = F.col("end_ms") + F.lit(tl.gap_ms + 1)
     hi = F.coalesce(F.col("next_own"), F.col("last_ms") + 1) - 1
-    bw = F.lit(tl.bucket_ms)
+    slot_ms = F.lit(join_ms)
     ranges = (
         e.withColumn("lo", lo)
         .withColumn("hi", hi)
         .where(F.col("lo") <= F.col("hi"))
         .withColumn(
-            "bucket",
-            F.explode(F.sequence(F.floor(F.col("lo") / bw).cast("bigint"), F.floor(F.col("hi") / bw).cast("bigint"))),
+            "slot",
+            F.explode(F.sequence(F.floor(F.col("lo") / slot_ms).cast("bigint"), F.floor(F.col("hi") / slot_ms).cast("bigint"))),
         )
-        .select("vin", "bucket", "pos", "start_ms", "end_ms", "start_mileage", "lo", "hi")
+        .select("vin", "slot", "pos", "start_ms", "end_ms", "start_mileage", "lo", "hi")
+    )
+    r = tl.readings.select(
+        "vin", F.floor(F.col("ts") / slot_ms).cast("bigint").alias("slot"), F.col("ts").alias("r_ts"), "w"
     )
-    r = tl.readings.select("vin", "bucket", F.col("ts").alias("r_ts"), "w")
-    pairs = ranges.join(r, ["vin", "bucket"]).where((F.col("r_ts") >= F.col("lo")) & (F.col("r_ts") <= F.col("hi")))
+    pairs = ranges.join(r, ["vin", "slot"]).where((F.col("r_ts") >= F.col("lo")) & (F.col("r_ts") <= F.col("hi")))
     pairs = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("w").cast("int"))))
     return _rows(pairs, tl.alarms, F.col("end_ms"), CLOSED, F.col("r_ts"), keep_pos)
 
