@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 QUANTILE_ACCURACY = 10_000
 
 
+DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
+
+
 def utc_day(ms: Column) -> Column:
-    return F.to_date(F.timestamp_millis(ms))
+    """The UTC calendar day of an epoch-ms time, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+
+
+def utc_hour(ms: Column) -> Column:
+    """The instant an epoch-ms time truncates to on the whole UTC hour."""
+    return F.timestamp_millis(F.floor(ms / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
 
 
 def vehicle_alarm_summary(episodes: DataFrame) -> DataFrame:
@@ -97,7 +107,7 @@ def vehicles_per_alarm_day(firings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def alarm_hourly_firings(firings: DataFrame) -> DataFrame:
     """Per alarm and UTC hour of event time: firings and distinct vehicles."""
-    hour = F.date_trunc("hour", F.timestamp_millis("ts"))
+    hour = utc_hour(F.col("ts"))
     return firings.groupBy("alarm", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("firings"), F.countDistinct("vin").alias("vehicles")
     )
