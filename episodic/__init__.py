@@ -8,3 +8,5 @@ episode opens (status 1), closes (status 0) or times out with its vehicle
 """
 
 from episodic.functions.catalog import ALARMS, GAP_MS, IDLE_MS
+
+__all__ = ["ALARMS", "GAP_MS", "IDLE_MS"]

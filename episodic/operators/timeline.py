@@ -63,8 +63,10 @@ class Timeline:
 
     ``readings``: one row per vehicle and distinct alarm-reading time, with
     ``cnt`` (lines), ``w`` (sum over those lines of twice the number of
-    alarms firing), ``span_start`` and ``after_gap`` (the least alarm-reading
-    time more than ``gap_ms`` later, or null when it is not in reach).
+    alarms firing), ``span_start`` and ``span_last`` (its span's first and
+    last reading), ``vin_last`` (the vehicle's last reading) and
+    ``after_gap`` (the least alarm-reading time more than ``gap_ms`` later,
+    or null when it is not in reach).
     ``spans``: one row per span.  ``episodes``: one row per episode, alarm as
     catalog position ``pos``.
     """
@@ -91,7 +93,7 @@ def build_timeline(
     if bucket_ms < gap_ms + idle_ms:
         raise ValueError("bucket_ms must be at least gap_ms + idle_ms")
     k = len(alarms)
-    ts, vin = F.col("ts"), F.col("vin")
+    ts = F.col("ts")
 
     # 1. Copies collapse before the shuffle (partial aggregation).
     pre = alarm_readings.groupBy("vin", "ts", "mask").agg(

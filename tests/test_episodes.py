@@ -14,7 +14,7 @@ from episodic.plans import jobs
 
 A, B, C = LEGACY_ALARMS
 T0 = 1547727950000
-# The flag cycle of the original demo feed: 12 steps per alarm.
+# The flag cycle of the legacy demo feed: 12 steps per alarm.
 CYCLE = {
     A: [0, 1, 1, 0, 0, 0, 1, 0, 0, 0, 1, 0],
     B: [1, 1, 1, 1, 1, 0, 0, 1, 0, 0, 0, 1],
