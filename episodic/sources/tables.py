@@ -92,3 +92,26 @@ def fresh_folder(spark: SparkSession, purpose: str, root: str | None = None) ->
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write a result table; ``overwrite`` makes a rerun replace, not double."""
     df.write.mode(mode).format(fmt).save(path)
+
+
+def write_updates(
+    updates: DataFrame,
+    path: str,
+    checkpoint: str | None = None,
+    trigger_seconds: float = 1.0,
+    available_now: bool = False,
+):
+    """Deliver an update log to an append-only Parquet table.
+
+    A bounded log is appended in one write.  A streaming log is appended per
+    micro-batch with its checkpoint (exactly-once through the file sink's
+    log); micro-batches without rows add no data files.  Returns the
+    streaming query, or None for a bounded log.
+    """
+    if not updates.isStreaming:
+        updates.write.mode("append").parquet(path)
+        return None
+    w = updates.writeStream.format("parquet").outputMode("append").option("path", path)
+    w = w.option("checkpointLocation", checkpoint or fresh_folder(updates.sparkSession, "updates-checkpoint"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
+    return w.start()

@@ -90,3 +90,21 @@ def test_bundles_stream_equals_batch(spark, data_dir, scratch_dir):
     S.run_to_completion([q], 600)
     got = S.read_batches(spark, os.path.join(scratch_dir, "b"))
     assert same_rows(got.select(*batch.columns), batch)
+
+
+def test_write_updates_and_graceful_stop(spark, data_dir, scratch_dir):
+    from episodic.sources.tables import write_updates
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/telemetry_lines.parquet")
+    landing = os.path.join(scratch_dir, "landing")
+    land(lines, landing)
+    s = S.StreamSettings()
+    log = S.track_episodes(S.alarm_reading_stream(S.lines_stream(spark, landing, s), s.alarms), s)
+    q = write_updates(log.where(~F.col("snapshot")).select(*U.UPDATE_COLUMNS), os.path.join(scratch_dir, "u"),
+                      os.path.join(scratch_dir, "ck"))
+    S.stop_gracefully([q])
+    got = spark.read.parquet(os.path.join(scratch_dir, "u"))
+    # Everything received is processed; the final flush needs a later clock.
+    batch = jobs.alarm_updates(lines)
+    assert got.exceptAll(batch).count() == 0
+    assert got.count() > 0
