@@ -105,10 +105,8 @@ def build_timeline(
     head = (ts - bucket * F.lit(bucket_ms)) <= F.lit(gap_ms)
     homes = F.when(head, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))
     d = (
-        pre.withColumn("home", bucket)
-        .withColumn("bucket", F.explode(homes))
-        .withColumn("la", F.col("bucket") != F.col("home"))
-        .drop("home")
+        pre.select("*", F.explode(homes).alias("home_or_prev"))
+        .select("vin", "ts", "mask", "odo", "cnt", F.col("home_or_prev").alias("bucket"), (F.col("home_or_prev") != bucket).alias("la"))
         # 2. The one shuffle of readings: by vehicle and event-time bucket.
         .repartition("vin", "bucket")
     )
@@ -124,21 +122,24 @@ def build_timeline(
     # Least reading time more than gap_ms later, inside bucket + lookahead
     # (descending order, so the frame grows and each row costs O(1)).
     desc = Window.partitionBy("vin", "bucket").orderBy(F.desc("ts"))
-    tt = tt.withColumn("after_local", F.min("ts").over(desc.rangeBetween(W_UNB, -(gap_ms + 1))))
     # End of the in-bucket span of each row: the latest row, scanning down
     # from it, that has no next reading of its bucket within idle_ms
     # (lookahead rows sort first and count as "no next").
     nxt = F.lag("ts").over(desc)
-    nxt_la = F.lag("la").over(desc)
-    is_end = nxt.isNull() | nxt_la | ((nxt - ts) > F.lit(idle_ms))
-    tt = tt.withColumn("is_end", is_end).where(~F.col("la")).drop("la")
-    tt = tt.withColumn(
-        "local_end", F.last(F.when(F.col("is_end"), ts), ignorenulls=True).over(desc.rowsBetween(W_UNB, W_CUR))
-    ).drop("is_end")
-
-    # 3a. Spans inside each bucket.
+    is_end = nxt.isNull() | F.lag("la").over(desc) | ((nxt - ts) > F.lit(idle_ms))
+    tt = tt.withColumns(
+        {"after_local": F.min("ts").over(desc.rangeBetween(W_UNB, -(gap_ms + 1))), "is_end": is_end}
+    ).where(~F.col("la"))
+    # 3a. Spans inside each bucket: start (ascending scan) and end (descending).
     _, local_start = _running_start(ts, idle_ms, ("vin", "bucket"))
-    t = keep(tt.withColumn("local_start", local_start))
+    t = keep(
+        tt.withColumns(
+            {
+                "local_end": F.last(F.when(F.col("is_end"), ts), ignorenulls=True).over(desc.rowsBetween(W_UNB, W_CUR)),
+                "local_start": local_start,
+            }
+        ).drop("is_end", "la")
+    )
 
     # 3b. Stitch spans across bucket edges over one row per (vin, bucket).
     bstart = F.col("bucket") * F.lit(bucket_ms)
@@ -153,49 +154,54 @@ def build_timeline(
     prev_last = F.lag("last").over(wb)
     merge = prev_last.isNotNull() & ((F.col("first") - prev_last) <= F.lit(idle_ms))
     single = F.col("last_start") == F.col("first")
+    desc_b = Window.partitionBy("vin").orderBy(F.desc("bucket"))
     summ = (
         summ.withColumn("merge", F.coalesce(merge, F.lit(False)))
-        .withColumn("reset", F.when(~(single & F.col("merge")), F.when(single, F.col("first")).otherwise(F.col("last_start"))))
-        .withColumn("g", F.last("reset", ignorenulls=True).over(wb.rowsBetween(W_UNB, W_CUR)))
-        .withColumn(
-            "carry",
-            F.when(F.col("merge"), F.lag("g").over(wb)).otherwise(F.col("first")),
-        )
-        .withColumn(
-            "next_after",
-            F.when(F.lead("bucket").over(wb) == F.col("bucket") + 1, F.lead("first_after").over(wb)),
+        .withColumns(
+            {
+                "reset": F.when(~(single & F.col("merge")), F.when(single, F.col("first")).otherwise(F.col("last_start"))),
+                "next_after": F.when(F.lead("bucket").over(wb) == F.col("bucket") + 1, F.lead("first_after").over(wb)),
+                # Span end of the bucket's last session, carried from the
+                # right: it ends here unless it merges into the next bucket's
+                # first session, which ends there unless that bucket is one
+                # session that merges on.
+                "next_merge": F.coalesce(F.lead("merge").over(wb), F.lit(False)),
+                "next_single": F.lead(single).over(wb),
+                "next_first_end": F.lead("first_end").over(wb),
+                "vin_last": F.max("last").over(Window.partitionBy("vin")),
+            }
         )
-        # Span end of the bucket's last session, carried from the right: it
-        # ends here unless it merges into the next bucket's first session,
-        # which ends there unless that bucket is one session that merges on.
-        .withColumn("next_merge", F.coalesce(F.lead("merge").over(wb), F.lit(False)))
-        .withColumn("next_single", F.lead(single).over(wb))
-        .withColumn("next_first_end", F.lead("first_end").over(wb))
-        .withColumn(
-            "rreset",
-            F.when(~F.col("next_merge"), F.col("last")).when(~F.col("next_single"), F.col("next_first_end")),
+        .withColumns(
+            {
+                "g": F.last("reset", ignorenulls=True).over(wb.rowsBetween(W_UNB, W_CUR)),
+                "rreset": F.when(~F.col("next_merge"), F.col("last")).when(
+                    ~F.col("next_single"), F.col("next_first_end")
+                ),
+            }
         )
-        .withColumn(
-            "h",
-            F.last("rreset", ignorenulls=True).over(
-                Window.partitionBy("vin").orderBy(F.desc("bucket")).rowsBetween(W_UNB, W_CUR)
-            ),
+        .withColumns(
+            {
+                "carry": F.when(F.col("merge"), F.lag("g").over(wb)).otherwise(F.col("first")),
+                "h": F.last("rreset", ignorenulls=True).over(desc_b.rowsBetween(W_UNB, W_CUR)),
+            }
         )
-        .withColumn("vin_last", F.max("last").over(Window.partitionBy("vin")))
         .select("vin", "bucket", "first", "carry", "next_after", "last_start", "first_end", "h", "vin_last")
     )
     labeled = keep(
         t.join(summ, ["vin", "bucket"])
-        .withColumn("span_start", F.when(F.col("local_start") == F.col("first"), F.col("carry")).otherwise(F.col("local_start")))
-        .withColumn("after_gap", F.coalesce(F.col("after_local"), F.col("next_after")))
-        .withColumn(
-            "span_last",
-            F.when(
-                F.col("local_start") == F.col("first"),
-                F.when(F.col("last_start") == F.col("first"), F.col("h")).otherwise(F.col("first_end")),
-            )
-            .when(F.col("local_start") == F.col("last_start"), F.col("h"))
-            .otherwise(F.col("local_end")),
+        .withColumns(
+            {
+                "span_start": F.when(F.col("local_start") == F.col("first"), F.col("carry")).otherwise(
+                    F.col("local_start")
+                ),
+                "after_gap": F.coalesce(F.col("after_local"), F.col("next_after")),
+                "span_last": F.when(
+                    F.col("local_start") == F.col("first"),
+                    F.when(F.col("last_start") == F.col("first"), F.col("h")).otherwise(F.col("first_end")),
+                )
+                .when(F.col("local_start") == F.col("last_start"), F.col("h"))
+                .otherwise(F.col("local_end")),
+            }
         )
         .select("vin", "bucket", "ts", "cnt", "w", "mask", "odos", "span_start", "span_last", "vin_last", "after_gap")
     )
@@ -221,10 +227,8 @@ def build_timeline(
     part = ("vin", "pos", "bucket")
     wf = Window.partitionBy(*part).orderBy("ts")
     _, lstart = _running_start(ts, gap_ms, part)
-    fir = (
-        fir.withColumn("lstart", lstart)
-        .withColumn("nxt", F.lead("ts").over(wf))
-        .withColumn("bfirst", F.min("ts").over(Window.partitionBy(*part)))
+    fir = fir.withColumns(
+        {"lstart": lstart, "nxt": F.lead("ts").over(wf), "bfirst": F.min("ts").over(Window.partitionBy(*part))}
     )
     local = fir.groupBy("vin", "pos", "bucket", "lstart").agg(
         F.max("ts").alias("lend"),
