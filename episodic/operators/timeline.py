@@ -78,6 +78,12 @@ class Timeline:
     readings: DataFrame
     spans: DataFrame
     episodes: DataFrame
+    kept: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the persisted intermediates once every output is written."""
+        for df in self.kept:
+            df.unpersist()
 
 
 def build_timeline(
@@ -282,6 +288,7 @@ def build_timeline(
         readings=labeled,
         spans=spans,
         episodes=episodes,
+        kept=(t, labeled, episodes),
     )
 
 

@@ -69,7 +69,9 @@ def run_alarm_updates(
     Both writes overwrite, so a rerun on the same lines replaces its output.
     """
     write_table(rejected_lines(lines, alarms), quarantine_path)
-    write_table(alarm_updates(lines, alarms, policy, gap_ms, idle_ms, as_of_ms), updates_path)
+    tl = lines_timeline(lines, alarms, gap_ms, idle_ms)
+    write_table(update_log(tl, policy, as_of_ms).select(*UPDATE_COLUMNS), updates_path)
+    tl.release()
 
 
 def rejected_lines(lines: DataFrame, alarms: Sequence[str] = ALARMS) -> DataFrame:
