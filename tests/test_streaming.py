@@ -108,3 +108,33 @@ def test_write_updates_and_graceful_stop(spark, data_dir, scratch_dir):
     batch = jobs.alarm_updates(lines)
     assert got.exceptAll(batch).count() == 0
     assert got.count() > 0
+
+
+def test_live_table_closed_episodes_and_ingest_equal_batch(spark, data_dir, scratch_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/telemetry_lines.parquet")
+    landing = os.path.join(scratch_dir, "landing")
+    land(lines, landing)
+    s = S.StreamSettings(available_now=True)
+    tl = jobs.lines_timeline(lines)
+
+    live = os.path.join(scratch_dir, "live")
+    S.run_to_completion([S.start_open_state(spark, landing, live, os.path.join(scratch_dir, "ck1"), s)], 600)
+    assert same_rows(S.read_live_table(spark, live), U.open_as_of(tl))
+
+    closed = os.path.join(scratch_dir, "closed")
+    S.run_to_completion([S.start_closed_episodes(spark, landing, closed, os.path.join(scratch_dir, "ck2"), s)], 600)
+    terminal = U.update_log(tl).where("status != 1").select(
+        "vin", "alarm", "start_ms", "end_ms", "start_mileage",
+        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"), "status", F.col("emit_ms").alias("finished_ms"),
+    )
+    assert same_rows(spark.read.parquet(closed), terminal)
+
+    readings, quarantine = os.path.join(scratch_dir, "readings"), os.path.join(scratch_dir, "quarantine")
+    first = F.col("line_id") % 2 == 0
+    landing2 = os.path.join(scratch_dir, "landing2")
+    for part in (lines.where(first), lines.where(~first)):
+        land(part, landing2)
+        S.run_to_completion(S.start_ingest(spark, landing2, readings, quarantine, os.path.join(scratch_dir, "ck3"), s), 600)
+    typed = jobs.typed_readings(lines)
+    assert same_rows(S.read_typed_readings(spark, readings), typed)
+    assert same_rows(spark.read.parquet(quarantine), jobs.rejected_lines(lines))
