@@ -2,12 +2,12 @@
 
 Input is one row per alarm reading, ``(vin, ts, veh_odo, mask)``, ``mask``
 being the bitmask of firing catalog alarms.  Everything downstream (episodes,
-spans, the three close policies, time-outs) is derived here with one shuffle
-of the readings on ``(vin, event-time bucket)``:
+spans, the three close policies, time-outs) is derived here from one shuffle
+of the readings on ``(vin, event-time bucket)`` plus small summary shuffles:
 
-1. Copies are pre-aggregated before any shuffle (``groupBy`` with map-side
-   partial aggregation), so a flood of redelivered lines becomes one row per
-   map task.
+1. Copies are pre-aggregated first (``groupBy`` with map-side partial
+   aggregation and its own narrow shuffle), so a flood of redelivered lines
+   becomes one row per map task before anything is keyed by vehicle.
 2. Rows are shuffled on ``(vin, bucket)``, ``bucket = ts div bucket_ms``: a
    vehicle that carries a large share of all rows (a placeholder VIN) is cut
    into many tasks by event time.
@@ -19,6 +19,9 @@ of the readings on ``(vin, event-time bucket)``:
    copy of the first ``gap_ms`` of the next bucket; answers further away lie in
    another span and are not needed (this is why ``bucket_ms`` must be at least
    ``gap_ms + idle_ms``).
+5. The same summary window carries each reading's span start (from the
+   left), span end (from the right) and its vehicle's last time back to the
+   rows, so episodes need no join with the span table.
 """
 
 from __future__ import annotations
@@ -112,7 +115,15 @@ def build_timeline(
     homes = F.when(head, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))
     d = (
         pre.select("*", F.explode(homes).alias("home_or_prev"))
-        .select("vin", "ts", "mask", "odo", "cnt", F.col("home_or_prev").alias("bucket"), (F.col("home_or_prev") != bucket).alias("la"))
+        .select(
+            "vin",
+            "ts",
+            "mask",
+            "odo",
+            "cnt",
+            F.col("home_or_prev").alias("bucket"),
+            (F.col("home_or_prev") != bucket).alias("la"),
+        )
         # 2. The one shuffle of readings: by vehicle and event-time bucket.
         .repartition("vin", "bucket")
     )
