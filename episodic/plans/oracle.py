@@ -18,6 +18,7 @@ REFERENCE_SQL_FILES = {
     "heavy_hitter_vins_approx": "heavy_hitter_vins.sql",
     "duplicate_lines": "duplicate_lines.sql",
     "normalize_numeric_columns": "normalize_numeric_columns.sql",
+    "normalize_timestamp_columns": "normalize_timestamp_columns.sql",
 }
 
 
