@@ -19,6 +19,7 @@ REFERENCE_SQL_FILES = {
     "duplicate_lines": "duplicate_lines.sql",
     "normalize_numeric_columns": "normalize_numeric_columns.sql",
     "normalize_timestamp_columns": "normalize_timestamp_columns.sql",
+    "coercion_fallback_counts": "coercion_fallback_counts.sql",
 }
 
 
