@@ -145,3 +145,17 @@ def test_flatten_equals_repeat_log(spark, tables):
     flat = Q.flatten_updates(spark, tables)
     log = Q.alarm_updates_repeat(spark, tables).select(*flat.columns)
     assert flat.exceptAll(log).count() == 0 and log.exceptAll(flat).count() == 0
+
+
+def test_drain_ends_every_episode_once(spark, tables):
+    drained = Q.alarm_updates_drain(spark, tables)
+    episodes = Q.sessionize_episodes(spark, tables).count()
+    per = drained.groupBy("vin", "alarm", "start_ms").agg(
+        F.sum(F.when(F.col("status") == 1, 1).otherwise(0)).alias("opens"),
+        F.sum(F.when(F.col("status") != 1, 1).otherwise(0)).alias("ends"),
+    )
+    assert per.count() == episodes
+    assert per.where("opens != 1 or ends != 1").count() == 0
+    # Closes agree with the default log; only time-outs are added.
+    closes = Q.alarm_updates(spark, tables).where("status = 0")
+    assert drained.where("status = 0").exceptAll(closes).count() == 0
