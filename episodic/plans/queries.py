@@ -38,8 +38,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "telemetry_lines")
 
 
-def _parsed(spark: SparkSession, tables_dir: str, keep=("line_id",)) -> DataFrame:
-    return parse.parse_telemetry(_lines(spark, tables_dir), _alarms(spark, tables_dir), keep=keep)
+def _parsed(spark: SparkSession, tables_dir: str, keep=("line_id",), alarms=None) -> DataFrame:
+    alarms = alarms or _alarms(spark, tables_dir)
+    return parse.parse_telemetry(_lines(spark, tables_dir), alarms, keep=keep)
 
 
 def _timeline(spark: SparkSession, tables_dir: str, gap_ms: int | None = None, alarms=None) -> Timeline:
@@ -90,12 +91,13 @@ def filter_valid_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.filter_valid_time(_parsed(spark, tables_dir))
 
 
-def extract_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.extract_alarms(_parsed(spark, tables_dir), _alarms(spark, tables_dir))
+def extract_alarms(spark: SparkSession, tables_dir: str, alarms=None) -> DataFrame:
+    alarms = alarms or _alarms(spark, tables_dir)
+    return parse.extract_alarms(_parsed(spark, tables_dir, alarms=alarms), alarms)
 
 
-def filter_alarm_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.filter_alarm_readings(extract_alarms(spark, tables_dir))
+def filter_alarm_readings(spark: SparkSession, tables_dir: str, alarms=None) -> DataFrame:
+    return parse.filter_alarm_readings(extract_alarms(spark, tables_dir, alarms))
 
 
 def unpivot_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +295,8 @@ def overlapping_alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFram
 
 def alarm_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which alarms fire together on one reading, and on how many vehicles."""
-    return reports.alarm_cooccurrence(filter_alarm_readings(spark, tables_dir), _alarms(spark, tables_dir))
+    alarms = _alarms(spark, tables_dir)
+    return reports.alarm_cooccurrence(filter_alarm_readings(spark, tables_dir, alarms), alarms)
 
 
 # --- diagnostic reports -------------------------------------------------------------
