@@ -9,8 +9,9 @@ members are left and their cosines are computed in double precision.
 
 The upper levels are shared by the cluster: centres chosen from a bounded sample
 cut the vectors into cells, and pairs of cells are pruned by their reaches.
-Cells are cut into blocks of bounded size, and each surviving pair of blocks is
-a task that grows the lower levels and traverses them.  Tasks return a count for
+Cells are cut into blocks of bounded size.  One task for each block grows its next
+level, and each surviving pair of blocks is a task that traverses both blocks'
+nodes, growing deeper levels where it has to.  Tasks return a count for
 each vector and a spanning forest, not pairs, so a group of thousands of near
 copies stays linear in size.
 
@@ -36,6 +37,8 @@ from episodic.llm.storage import saved
 BLOCK = 4096
 #: Vectors sampled for the shared upper levels, and cells made from them at most.
 SAMPLE, CELLS = 2000, 64
+#: Radius of the first level that blocks grow.
+RADIUS = 1.0
 #: Node pairs with at most so many member pairs are compared at once.
 _FEW = 1 << 14
 #: Room for rounding in bounds; cosines themselves decide links.
@@ -76,17 +79,38 @@ class DualTraversal:
 
     def __init__(self, unit: np.ndarray, copies: np.ndarray, cosine: float):
         self.unit, self.copies, self.cosine = unit, copies, cosine
+        self.coarse = unit.astype(np.float32)  # for bounds only
         self.apart = float(np.sqrt(2.0 - 2.0 * cosine)) + _SLACK
         self.links = np.zeros(len(unit), np.int64)
         self.root = np.arange(len(unit))
         self.nodes: dict[tuple[int, int, float], list[tuple[int, np.ndarray, float]]] = {}
 
+    def know(self, members: np.ndarray, names: np.ndarray, centre: np.ndarray, reach: np.ndarray) -> None:
+        """Take over the nodes that were grown for ``members`` already."""
+        if len(members):
+            order = members[np.lexsort((names[members] != centre[members], centre[members]))]  # centres first
+            nodes = np.split(order, np.flatnonzero(np.diff(centre[order])) + 1)
+            self.nodes[(int(members[0]), len(members), RADIUS)] = [(int(x[0]), x, float(reach[x[0]])) for x in nodes]
+
     def split(self, members: np.ndarray, radius: float) -> list[tuple[int, np.ndarray, float]]:
         key = (int(members[0]), len(members), radius)
         if key not in self.nodes:
             self.nodes[key] = cover(self.unit, members, radius)
         return self.nodes[key]
 
+    def near(self, left: list, right: list) -> Iterator[tuple[int, int]]:
+        """Pairs of nodes that may hold linked members.  Single precision finds
+        them, with room for its rounding."""
+        reach_a, reach_b = (np.array([x[2] for x in nodes]) for nodes in (left, right))
+        a, b = (self.coarse[[x[0] for x in nodes]] for nodes in (left, right))
+        furthest = 1.0 - (self.apart + reach_a + reach_b.max()) ** 2 / 2 - 1e-5
+        for start in range(0, len(left), 1024):  # bounds the matrix of cosines
+            cosines = a[start : start + 1024] @ b.T
+            i, j = np.nonzero(cosines >= furthest[start : start + 1024, None].astype(np.float32))
+            away = np.sqrt(np.maximum(2.0 - 2.0 * cosines[i, j].astype(np.float64), 0.0))
+            kept = away <= self.apart + reach_a[i + start] + reach_b[j] + 2e-3
+            yield from zip((i[kept] + start).tolist(), j[kept].tolist(), strict=True)
+
     def compare(self, a: np.ndarray, b: np.ndarray, same: bool) -> None:
         """Count and join the linked pairs of two member lists."""
         if same and len(a) == 1:
@@ -102,7 +126,7 @@ class DualTraversal:
         i, j = np.nonzero(linked)
         join_roots(self.root, a[i], b[j])
 
-    def run(self, a: np.ndarray, b: np.ndarray, same: bool, radius: float = 1.0) -> None:
+    def run(self, a: np.ndarray, b: np.ndarray, same: bool, radius: float = RADIUS) -> None:
         """Traverse two nodes' members, split at ``radius``."""
         if len(a) * len(b) <= _FEW or radius < self.apart / 4:
             for start in range(0, len(a), 1024):  # bounds the matrix of cosines
@@ -115,17 +139,11 @@ class DualTraversal:
             return
         left = self.split(a, radius)
         right = left if same else self.split(b, radius)
-        reach_b = np.array([x[2] for x in right])
-        centres_b = self.unit[[x[0] for x in right]]
-        for start in range(0, len(left), 1024):
-            part = left[start : start + 1024]
-            bound = self.apart + np.array([x[2] for x in part])[:, None] + reach_b[None, :]
-            for i, j in zip(*np.nonzero(_distances(self.unit[[x[0] for x in part]], centres_b) <= bound), strict=True):
-                i, j = int(i) + start, int(j)
-                if not same or i < j:
-                    self.run(left[i][1], right[j][1], False, radius / 2)
-                elif i == j and len(left[i][1]) > 1:
-                    self.run(left[i][1], left[i][1], True, radius / 2)
+        for i, j in self.near(left, right):
+            if not same or i < j:
+                self.run(left[i][1], right[j][1], False, radius / 2)
+            elif i == j and len(left[i][1]) > 1:
+                self.run(left[i][1], left[i][1], True, radius / 2)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -191,27 +209,46 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str
     apart = float(np.sqrt(2.0 - 2.0 * cosine)) + _SLACK
     between = _distances(centres, centres) if len(centres) else None
     partners = [
-        (x.length, x.cell, x.blocks, y.cell, y.blocks)
+        (x.length, x.cell, y.cell, y.blocks)
         for x in reach
         for y in reach
         if x.length == y.length and (x.cell < 0 or between[x.cell, y.cell] <= apart + x.reach + y.reach)
     ]
     spark = vectors.sparkSession
-    pairs = spark.createDataFrame(partners, "length int, cell int, own_blocks int, other int, other_blocks int")
+    pairs = spark.createDataFrame(partners, "length int, cell int, other int, other_blocks int")
+    blocks = spark.createDataFrame([(x.length, x.cell, x.blocks) for x in reach], "length int, cell int, own_blocks int")
+    blocked = placed.join(F.broadcast(blocks), ["length", "cell"]).select(
+        "node", "vector", "copies", "length", "cell", F.pmod(F.xxhash64("node"), F.col("own_blocks")).cast("int").alias("block")
+    )
+
+    def grow(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, centre, reach = table["node"].to_numpy(), np.zeros(table.num_rows, np.int64), np.zeros(table.num_rows)
+        for at, members, far in cover(_matrix(table["vector"].combine_chunks()), np.arange(len(node)), RADIUS):
+            centre[members], reach[members] = node[at], far
+        return table.append_column("centre", pa.array(centre)).append_column("reach", pa.array(reach))
+
+    grown = saved(
+        blocked.groupBy("length", "cell", "block").applyInArrow(
+            grow, f"node long, vector {kind}, copies long, length int, cell int, block int, centre long, reach double"
+        ),
+        "vector-nodes",
+    )
     met = (
-        placed.join(F.broadcast(pairs), ["length", "cell"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("own_blocks")).cast("int"))
+        grown.join(F.broadcast(pairs), ["length", "cell"])
         .withColumn("other_block", F.explode(F.expr("sequence(0, other_blocks - 1)")))
     )
     mine, theirs = F.struct("cell", "block"), F.struct(F.col("other").alias("cell"), F.col("other_block").alias("block"))
-    tasks = met.select("node", "vector", "copies", "length", mine.alias("side"), F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high"))
+    tasks = met.select("node", "vector", "copies", "length", "centre", "reach", mine.alias("side"), F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high"))
 
     def traverse(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         node = table["node"].to_numpy()
         search = DualTraversal(_matrix(table["vector"].combine_chunks()), table["copies"].to_numpy(), cosine)
-        low = table["is_low"].to_numpy()
+        low, centre, reach = (table[c].to_numpy() for c in ("is_low", "centre", "reach"))
         a, b = np.flatnonzero(low), np.flatnonzero(~low)
+        for members in (a, b):
+            search.know(members, node, centre, reach)
         if len(b):
             search.run(a, b, False)
         elif table["alone"][0].as_py():
@@ -220,7 +257,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str
         return pa.table({"node": node[found], "links": search.links[found], "root": node[search.root[found]]})
 
     found = saved(
-        tasks.select("node", "vector", "copies", "length", "low", "high", (F.col("side") == F.col("low")).alias("is_low"), (F.col("low") == F.col("high")).alias("alone"))
+        tasks.select("node", "vector", "copies", "length", "centre", "reach", "low", "high", (F.col("side") == F.col("low")).alias("is_low"), (F.col("low") == F.col("high")).alias("alone"))
         .groupBy("length", "low", "high")
         .applyInArrow(traverse, "node long, links long, root long"),
         "vector-links",
