@@ -38,7 +38,7 @@ BLOCK = 4096
 #: Vectors sampled for the shared upper levels, and cells made from them at most.
 SAMPLE, CELLS = 2000, 64
 #: Radius of the first level that blocks grow.
-RADIUS = 1.0
+RADIUS = 0.5
 #: Node pairs with at most so many member pairs are compared at once.
 _FEW = 1 << 14
 #: Room for rounding in bounds; cosines themselves decide links.
