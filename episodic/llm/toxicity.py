@@ -34,7 +34,7 @@ from episodic.llm.arrow_text import SpanHasher, flat_text, row_blocks, word_span
 from episodic.llm.quality import CLASSES, labelled_sample
 
 #: Labelled documents of either kind that are learned from at most.
-SAMPLE = 2500
+SAMPLE = 1500
 #: A word's evidence: its first bytes, so many of them; the last is the whole word.
 BEGINNINGS = (4, 5, 6, 1 << 30)
 #: Accepted chance that any one of the forms qualifies by accident.
