@@ -73,5 +73,7 @@ def catalog_names(spark: SparkSession, catalog_path: str | None) -> tuple[str, .
     names = tuple(r["alarm"] for r in rows)
     if len(names) > MAX_CATALOG:
         raise ValueError(f"an alarm catalog holds at most {MAX_CATALOG} alarms")
-    return names or ALARMS
+    if not names:
+        raise ValueError(f"the alarm catalog {catalog_path} names no alarm")
+    return names
 

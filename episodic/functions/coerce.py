@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 
 from episodic.functions.fields import INTEGER_TEXT, NUMBER_TEXT
 
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SPACED = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-SPACED_MILLIS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [0-9]{3}$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SPACED = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+SPACED_MILLIS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [0-9]{3}\z"
 SPECIAL_DOUBLES = {"NaN": "NaN", "Infinity": "Infinity", "+Infinity": "Infinity", "-Infinity": "-Infinity"}
 
 
@@ -102,14 +102,11 @@ def iso_utc_millis(ts: Column, session_zone: str) -> Column:
 
 def number_text_out(c: Column, dtype: T.DataType) -> Column:
     """A number as text that reads back to the same value: integers in plain
-    digits, doubles and decimals as decimal text (trailing zeros trimmed),
+    digits, decimals without trailing zeros, doubles with an exponent if needed,
     NaN and infinities spelled ``NaN``, ``Infinity``, ``-Infinity``."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return c.cast("string")
     if isinstance(dtype, T.DecimalType):
         s = c.cast("string")
         return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    s = c.cast("string")
-    as_dec = s.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
-    return F.when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
+    return c.cast("string")

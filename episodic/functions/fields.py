@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from episodic.functions.catalog import MAX_TS_EXCLUSIVE, MIN_TS_EXCLUSIVE
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An integer written with a zero fraction, such as 1.0.
-WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+\.0+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+\.0+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def integer_text(c: Column, type_: str = "bigint") -> Column:

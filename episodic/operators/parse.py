@@ -16,19 +16,17 @@ from pyspark.sql import types as T
 from episodic.functions.catalog import ALARMS, LEGACY_ALARMS
 from episodic.functions.fields import flag_text, integer_text, number_text, valid_time
 
-CORRUPT = "_corrupt_record"
 MALFORMED, NO_VIN, BAD_TS = "malformed", "no_vin", "bad_ts"
 
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "true",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
 
 def _text_schema(alarms: Sequence[str]) -> T.StructType:
-    names = ["vin", "ts", "veh_odo", *alarms, CORRUPT]
+    names = ["vin", "ts", "veh_odo", *alarms]
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
@@ -41,11 +39,14 @@ def parse_telemetry(lines: DataFrame, alarms: Sequence[str] = ALARMS, keep: Sequ
     each flag an integer (1.0 counts), a string holding one, or a boolean.
     Columns named in ``keep`` are carried through unchanged.
     """
-    j = F.from_json(F.col("value"), _text_schema(alarms), JSON_OPTIONS)
+    # Read as the only element of an array, a line with anything before or after
+    # its object does not pass.
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(_text_schema(alarms)), JSON_OPTIONS)
     # Emitted through a generator so that the optimizer cannot copy the
     # (costly) JSON parse into every expression that reads a field of it.
-    parsed = lines.select(*keep, F.inline(F.array(F.struct(j.alias("j")))))
-    malformed = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
+    parsed = lines.select(*keep, F.inline(F.array(F.struct(objects.alias("objects")))))
+    parsed = parsed.withColumn("j", F.get("objects", F.lit(0)))
+    malformed = F.col("j").isNull() | (F.size("objects") != 1)
 
     def field(expr: Column) -> Column:
         return F.when(~malformed, expr)

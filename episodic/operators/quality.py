@@ -11,22 +11,26 @@ from episodic.functions.fields import epoch_ms, valid_time
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
+#: Keys that the copies of one text are spread over.
+SALTS = 16
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Redelivered lines: each line whose exact text was received before.
 
-    The original of each text is found with a grouped ``min`` (partially
-    aggregated before the shuffle, so a flood of copies of one text is
-    reduced per map task); each line is then matched to its group's
-    original by an equi-join on the text.
+    Texts are compared by their SHA-256, so no text is shuffled.  The original
+    of each is found with a grouped ``min`` (partially aggregated before the
+    shuffle).  One text, such as the blank line, may have very many copies: its
+    lines are spread over ``SALTS`` keys, and its original is repeated for each.
     """
-    first = lines.groupBy("value").agg(
+    keyed = lines.select("line_id", "received_at", F.sha2("value", 256).alias("digest"))
+    first = keyed.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct("received_at", "line_id")).alias("first"), F.count(F.lit(1)).alias("copies")
     ).where(F.col("copies") > 1)
+    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        lines.select("line_id", "value")
-        .join(first, "value")
+        keyed.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(SALTS)))
+        .join(first, ["digest", "salt"])
         .where(F.col("line_id") != F.col("first.line_id"))
         .select("line_id", F.col("first.line_id").alias("first_line_id"), "copies")
     )

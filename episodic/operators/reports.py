@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from episodic.functions.coerce import number_text_out
 
 
 QUANTILE_ACCURACY = 10_000
@@ -191,16 +194,6 @@ def merge_status(table: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def plain_decimal(c: Column) -> Column:
-    """A double as decimal text that reads back to the same double; NaN and
-    infinities spelled ``NaN``, ``Infinity`` and ``-Infinity``."""
-    s = c.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0"
-    )
-    return F.when(c.isNull(), F.lit(None)).when(s.contains("E") & plain.isNotNull(), plain).otherwise(s)
-
-
 def updates_as_string_json(updates: DataFrame) -> DataFrame:
     """The update log with ``json``: every value as a JSON string, a null
     mileage left out."""
@@ -211,7 +204,7 @@ def updates_as_string_json(updates: DataFrame) -> DataFrame:
         F.col("end_ms").cast("string").alias("end_ms"),
         F.col("status").cast("string").alias("status"),
         F.col("event_type").cast("string").alias("event_type"),
-        plain_decimal(F.col("start_mileage")).alias("start_mileage"),
+        number_text_out(F.col("start_mileage"), T.DoubleType()).alias("start_mileage"),
         F.col("emit_ms").cast("string").alias("emit_ms"),
     )
     return updates.select("vin", "alarm", "start_ms", "status", F.to_json(obj).alias("json"))

@@ -29,21 +29,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episodic.functions.catalog import BUCKET_MS, GAP_MS, IDLE_MS
+from episodic.sources.tables import fresh_folder
 
 W_UNB = Window.unboundedPreceding
 W_CUR = Window.currentRow
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist an intermediate that several branches of one plan read, so it
-    is computed once; blocks lost with an executor are recomputed from the
-    (short) lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write an intermediate that several branches of one plan read to a new
+    folder under the shared checkpoint folder and read it back: it is computed
+    once a call, from the files there are at that time, and survives a lost
+    executor.  (A persisted plan would be matched by a later call over the same
+    folder, and hide files that have landed since.)"""
+    path = fresh_folder(df.sparkSession, "timeline")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def alarm_name(alarms: Sequence[str], pos: Column) -> Column:
@@ -81,12 +85,6 @@ class Timeline:
     readings: DataFrame
     spans: DataFrame
     episodes: DataFrame
-    kept: tuple[DataFrame, ...] = ()
-
-    def release(self) -> None:
-        """Drop the persisted intermediates once every output is written."""
-        for df in self.kept:
-            df.unpersist()
 
 
 def build_timeline(
@@ -299,7 +297,6 @@ def build_timeline(
         readings=labeled,
         spans=spans,
         episodes=episodes,
-        kept=(t, labeled, episodes),
     )
 
 

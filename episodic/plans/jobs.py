@@ -71,7 +71,6 @@ def run_alarm_updates(
     write_table(rejected_lines(lines, alarms), quarantine_path)
     tl = lines_timeline(lines, alarms, gap_ms, idle_ms)
     write_table(update_log(tl, policy, as_of_ms).select(*UPDATE_COLUMNS), updates_path)
-    tl.release()
 
 
 def rejected_lines(lines: DataFrame, alarms: Sequence[str] = ALARMS) -> DataFrame:

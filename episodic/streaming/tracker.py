@@ -142,8 +142,9 @@ def _readings_by_time(pdf: pd.DataFrame, n: int):
     odo = pdf["veh_odo"].to_numpy(dtype=float)
     ts = pdf["ts"].to_numpy(dtype=np.int64)
     weight = 2 * bits.sum(axis=1) * pdf["cnt"].to_numpy(dtype=np.int64)
-    for t in np.unique(ts):
-        sel = ts == t
+    cuts = np.flatnonzero(np.diff(ts)) + 1  # rows are sorted: one pass, however long the batch
+    for begin, end in zip([0, *cuts], [*cuts, len(ts)]) if len(ts) else ():
+        t, sel = ts[begin], slice(begin, end)
         b = bits[sel]
         fired = np.nonzero(b.any(axis=0))[0].tolist()
         odos = {}
