@@ -10,10 +10,8 @@ from pyspark.sql import types as T
 
 from episodic.functions.coerce import number_text_out
 
-
 QUANTILE_ACCURACY = 10_000
 
-
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
