@@ -7,6 +7,7 @@ line that cannot become a keyed, time-valid reading gets a ``reject_reason``
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,14 @@ JSON_OPTIONS = {
 }
 
 
+def _without_quoted_flags(value: Column, alarms: Sequence[str]) -> Column:
+    """``true`` and ``1.0`` are flag values only as they stand: in quotes they are
+    made null, since the parsed text no longer shows the quotes."""
+    word = r"""(["'])(?:true|false|[+-]?[0-9]+\.0+)\%d"""
+    flag = r"""((?:%s)["']?\s*:\s*)""" % "|".join(re.escape(a) for a in alarms)
+    return F.when(value.rlike(word % 1), F.regexp_replace(value, flag + word % 2, "$1null")).otherwise(value)
+
+
 def _text_schema(alarms: Sequence[str]) -> T.StructType:
     names = ["vin", "ts", "veh_odo", *alarms]
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -41,7 +50,7 @@ def parse_telemetry(lines: DataFrame, alarms: Sequence[str] = ALARMS, keep: Sequ
     """
     # Read as the only element of an array, a line with anything before or after
     # its object does not pass.
-    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(_text_schema(alarms)), JSON_OPTIONS)
+    objects = F.from_json(F.concat(F.lit("["), _without_quoted_flags(F.col("value"), alarms), F.lit("]")), T.ArrayType(_text_schema(alarms)), JSON_OPTIONS)
     # Emitted through a generator so that the optimizer cannot copy the
     # (costly) JSON parse into every expression that reads a field of it.
     parsed = lines.select(*keep, F.inline(F.array(F.struct(objects.alias("objects")))))

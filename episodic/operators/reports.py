@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from episodic.functions.coerce import number_text_out
+from episodic.sources import versions
 
 QUANTILE_ACCURACY = 10_000
 
@@ -162,19 +163,19 @@ def update_counts_by_day(updates: DataFrame) -> DataFrame:
 
 
 def episode_status(episodes: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current status per episode: the terminal status if the log has one,
-    else 1, and the time of the latest update."""
+    """Status of each episode that ``updates`` report on: the terminal status if
+    they have one, else 1, and the time of the latest update."""
     key = ["vin", "alarm", "start_ms"]
     latest = updates.groupBy(*key).agg(
         F.max_by("status", F.struct("emit_ms", F.col("status") != 1)).alias("status"),
         F.max("emit_ms").alias("updated_ms"),
     )
-    return episodes.join(latest, key, "left").select(
+    return episodes.join(latest, key).select(
         *key,
         "end_ms",
         "start_mileage",
-        F.coalesce("status", F.lit(1)).alias("status"),
-        F.coalesce("updated_ms", "start_ms").alias("updated_ms"),
+        "status",
+        "updated_ms",
     )
 
 
@@ -192,6 +193,14 @@ def merge_status(table: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def upsert_status(table: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the episode status table kept in the folder ``table``
+    and return its new content.  Repeating a batch changes nothing."""
+    known = versions.newest(batch.sparkSession, table)
+    versions.write_next(merge_status(batch if known is None else known, batch), table)
+    return versions.newest(batch.sparkSession, table)
+
+
 def updates_as_string_json(updates: DataFrame) -> DataFrame:
     """The update log with ``json``: every value as a JSON string, a null
     mileage left out."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from episodic.functions.catalog import ALARMS, BUCKET_MS, GAP_MS, IDLE_MS, LEGACY_ALARMS
 from episodic.operators import parse
-from episodic.operators.timeline import Timeline, build_timeline
+from episodic.operators.timeline import Timeline, build_timeline, keep
 from episodic.operators.updates import UPDATE_COLUMNS, update_log
 from episodic.sources.tables import write_table
 
@@ -54,6 +54,22 @@ def alarm_updates(
     return update_log(tl, policy, as_of_ms).select(*UPDATE_COLUMNS)
 
 
+def line_columns(lines: DataFrame) -> tuple[str, ...]:
+    """The columns of a landed line that ``lines`` has; bare text has only its value."""
+    return tuple(c for c in ("line_id", "gateway", "received_at", "value") if c in lines.columns)
+
+
+def parsed_once(lines: DataFrame, alarms: Sequence[str] = ALARMS) -> tuple[DataFrame, DataFrame]:
+    """Alarm readings ``(vin, ts, veh_odo, mask)`` and rejected lines with their
+    reason, from a single pass over ``lines``."""
+    columns = line_columns(lines)
+    rejected = F.col("reject_reason").isNotNull()
+    parsed = parse.parse_telemetry(lines, alarms, keep=columns).withColumn("mask", parse.alarm_mask(alarms))
+    text = [F.when(rejected, F.col(c)).alias(c) for c in columns]
+    both = keep(parsed.where(rejected | (F.col("mask") != 0)).select(*text, "reject_reason", "vin", "ts", "veh_odo", "mask"))
+    return both.where(~rejected).select("vin", "ts", "veh_odo", "mask"), both.where(rejected).select(*columns, "reject_reason")
+
+
 def run_alarm_updates(
     lines: DataFrame,
     updates_path: str,
@@ -63,35 +79,39 @@ def run_alarm_updates(
     gap_ms: int = GAP_MS,
     idle_ms: int = IDLE_MS,
     as_of_ms: int | None = None,
-) -> None:
-    """Write the update log table and the quarantine of rejected lines.
-
-    Both writes overwrite, so a rerun on the same lines replaces its output.
-    """
-    write_table(rejected_lines(lines, alarms), quarantine_path)
-    tl = lines_timeline(lines, alarms, gap_ms, idle_ms)
+) -> DataFrame:
+    """The whole job: write the update log table, which is returned, and the
+    quarantine of rejected lines.  Both folders must be new."""
+    readings, rejected = parsed_once(lines, alarms)
+    write_table(rejected, quarantine_path)
+    tl = build_timeline(readings, alarms, gap_ms, idle_ms)
     write_table(update_log(tl, policy, as_of_ms).select(*UPDATE_COLUMNS), updates_path)
+    return lines.sparkSession.read.parquet(updates_path)
 
 
 def rejected_lines(lines: DataFrame, alarms: Sequence[str] = ALARMS) -> DataFrame:
     """Lines that cannot become a keyed, time-valid reading, unchanged, with
     the reason."""
-    keep = ("line_id", "gateway", "received_at", "value")
-    p = parse.parse_telemetry(lines, alarms, keep=keep)
-    return p.where(F.col("reject_reason").isNotNull()).select(*keep, "reject_reason")
+    columns = line_columns(lines)
+    p = parse.parse_telemetry(lines, alarms, keep=columns)
+    return p.where(F.col("reject_reason").isNotNull()).select(*columns, "reject_reason")
 
 
 def typed_readings(lines: DataFrame, alarms: Sequence[str] = ALARMS, flags: Sequence[str] = LEGACY_ALARMS) -> DataFrame:
     """Accepted lines as typed readings, with their arrival columns."""
-    keep = ("line_id", "gateway", "received_at")
-    p = parse.parse_telemetry(lines, alarms, keep=keep)
-    return parse.accepted(p).select(*keep, "vin", "ts", "veh_odo", *flags)
-
-
-def telemetry_ingest(lines: DataFrame, readings_path: str, quarantine_path: str, alarms: Sequence[str] = ALARMS) -> None:
-    """Batch ingest: every line lands in exactly one of the typed readings
-    table (all catalog flags) and the quarantine.  Reruns overwrite."""
-    keep = ("line_id", "gateway", "received_at", "value")
-    p = parse.parse_telemetry(lines, alarms, keep=keep)
-    write_table(parse.accepted(p).drop("value", "reject_reason"), readings_path)
-    write_table(p.where(F.col("reject_reason").isNotNull()).select(*keep, "reject_reason"), quarantine_path)
+    columns = ("line_id", "gateway", "received_at")
+    p = parse.parse_telemetry(lines, alarms, keep=columns)
+    return parse.accepted(p).select(*columns, "vin", "ts", "veh_odo", *flags)
+
+
+def telemetry_ingest(lines: DataFrame, folder: str, alarms: Sequence[str] = ALARMS) -> tuple[DataFrame, DataFrame]:
+    """Batch ingest in one pass: every line lands in exactly one of two tables in
+    the new ``folder``, typed readings (all catalog flags) in ``rejected=false``
+    and the quarantine in ``rejected=true``.  Returns both."""
+    rejected = F.col("reject_reason").isNotNull()
+    p = parse.parse_telemetry(lines, alarms, keep=line_columns(lines))
+    p = p.withColumn("value", F.when(rejected, F.col("value"))).withColumn("rejected", rejected)
+    p.write.partitionBy("rejected").parquet(folder)
+    landed = lines.sparkSession.read.schema(p.schema).parquet(folder)
+    readings = landed.where(~F.col("rejected")).drop("value", "reject_reason", "rejected")
+    return readings, landed.where("rejected").select(*line_columns(lines), "reject_reason")

@@ -21,7 +21,7 @@ from episodic.functions.catalog import (
     PRODUCTION_GAP_MS,
     catalog_names,
 )
-from episodic.operators import diag, parse, quality, reports
+from episodic.operators import context, diag, parse, quality, recurrence, reports
 from episodic.operators import updates as U
 from episodic.operators.timeline import Timeline, span_table
 from episodic.plans import jobs
@@ -65,6 +65,13 @@ def _updates(spark: SparkSession, tables_dir: str, policy: str = "any_alarm", ke
     return U.update_log(_timeline(spark, tables_dir), policy, keep_pos=keep_pos)
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as the table it was written to, in a new folder."""
+    path = fresh_folder(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # --- parsing and validation ------------------------------------------------
 
 
@@ -74,8 +81,9 @@ def parse_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine: lines that cannot become keyed, time-valid readings."""
-    return jobs.rejected_lines(_lines(spark, tables_dir), _alarms(spark, tables_dir))
+    """Writes the quarantine, lines that cannot become keyed, time-valid
+    readings, and returns it."""
+    return _written(jobs.rejected_lines(_lines(spark, tables_dir), _alarms(spark, tables_dir)), "quarantine")
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,13 +124,10 @@ def arrival_delay_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch ingest: writes typed readings and the quarantine (overwriting),
-    returns the typed readings with the three legacy flags."""
-    out = fresh_folder(spark, "telemetry-ingest")
-    readings_path, quarantine_path = os.path.join(out, "readings"), os.path.join(out, "quarantine")
-    jobs.telemetry_ingest(_lines(spark, tables_dir), readings_path, quarantine_path, _alarms(spark, tables_dir))
-    cols = ["line_id", "gateway", "received_at", "vin", "ts", "veh_odo", *LEGACY_ALARMS]
-    return spark.read.parquet(readings_path).select(*cols)
+    """Batch ingest: writes typed readings and the quarantine, returns the typed
+    readings with the three legacy flags."""
+    readings, _ = jobs.telemetry_ingest(_lines(spark, tables_dir), fresh_folder(spark, "telemetry-ingest"), _alarms(spark, tables_dir))
+    return readings.select("line_id", "gateway", "received_at", "vin", "ts", "veh_odo", *LEGACY_ALARMS)
 
 
 # --- decoded readings table ---------------------------------------------------
@@ -150,8 +155,9 @@ def vehicle_alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alarm_updates_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The update log from the decoded readings table, all catalog flags."""
-    return U.update_log(_readings_timeline(spark, tables_dir)).select(*U.UPDATE_COLUMNS)
+    """Writes the update log of the decoded readings table, all catalog flags,
+    and returns it."""
+    return _written(U.update_log(_readings_timeline(spark, tables_dir)).select(*U.UPDATE_COLUMNS), "updates")
 
 
 # --- episodes and spans -------------------------------------------------------
@@ -197,8 +203,12 @@ def open_episodes_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alarm_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job: raw lines in, update log out (close on any alarm)."""
-    return _updates(spark, tables_dir)
+    """The whole job: raw lines in, update log (close on any alarm) and
+    quarantine written, the log returned."""
+    out = fresh_folder(spark, "alarm-updates")
+    return jobs.run_alarm_updates(
+        _lines(spark, tables_dir), os.path.join(out, "updates"), os.path.join(out, "quarantine"), _alarms(spark, tables_dir)
+    )
 
 
 def alarm_updates_own(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,21 +251,34 @@ def update_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_updates_string_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the update log as JSON lines of strings, returns the rows."""
-    out = reports.updates_as_string_json(_updates(spark, tables_dir))
-    path = fresh_folder(spark, "updates-json")
-    out.select("json").write.mode("overwrite").text(path)
+    out = _written(reports.updates_as_string_json(_updates(spark, tables_dir)), "updates-json-rows")
+    out.select("json").write.text(fresh_folder(spark, "updates-json"))
     return out
 
 
 def episode_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the update log into an episode status table (written under the
-    checkpoint folder) and returns the table; merging again is a no-op."""
+    """Merges the update log into an episode status table, first the openings,
+    then how episodes ended, and returns the table."""
     tl = _timeline(spark, tables_dir)
-    batch = reports.episode_status(U.episode_table(tl), U.update_log(tl))
-    path = fresh_folder(spark, "episode-status")
-    empty = batch.limit(0)
-    write_table(reports.merge_status(empty, batch), path)
-    return spark.read.parquet(path)
+    episodes, log = U.episode_table(tl), U.update_log(tl)
+    table = fresh_folder(spark, "episode-status")
+    reports.upsert_status(table, reports.episode_status(episodes, log.where("status = 1")))
+    return reports.upsert_status(table, reports.episode_status(episodes, log.where("status <> 1")))
+
+
+def episode_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quiet times between episodes of one vehicle and alarm, to tune the gap."""
+    return recurrence.quiet_time_histogram(_timeline(spark, tables_dir))
+
+
+def alarm_recurrence_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon each alarm returns on the same vehicle, to spot flapping alarms."""
+    return recurrence.recurrence_report(_timeline(spark, tables_dir))
+
+
+def episode_diagnostic_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each episode with its vehicle's latest diagnostic report from before it."""
+    return context.diagnostic_context(_episodes(spark, tables_dir), diag.clean(_diag(spark, tables_dir)))
 
 
 # --- fleet reports ----------------------------------------------------------------
@@ -321,9 +344,7 @@ def diag_report_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the typed report table and returns it."""
     cols = ["report_id", "vin", *[f.name for f in diag.DIAG_SCHEMA.fields]]
     cleaned = diag.clean(_diag(spark, tables_dir)).select(*cols)
-    path = fresh_folder(spark, "diag-clean")
-    write_table(cleaned, path)
-    return spark.read.parquet(path)
+    return _written(cleaned, "diag-clean")
 
 
 def export_string_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,9 +352,8 @@ def export_string_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["report_id", "vin", *[f.name for f in diag.DIAG_SCHEMA.fields]]
     cleaned = diag.clean(_diag(spark, tables_dir)).select(*cols)
     zone = spark.conf.get("spark.sql.session.timeZone")
-    out = diag.to_string_json(cleaned, zone)
-    path = fresh_folder(spark, "diag-json")
-    out.select("json").write.mode("overwrite").text(path)
+    out = _written(diag.to_string_json(cleaned, zone), "diag-json-rows")
+    out.select("json").write.text(fresh_folder(spark, "diag-json"))
     return out
 
 

@@ -89,9 +89,9 @@ def fresh_folder(spark: SparkSession, purpose: str, root: str | None = None) ->
     return os.path.join(checkpoint_root(spark, root), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Write a result table; ``overwrite`` makes a rerun replace, not double."""
-    df.write.mode(mode).format(fmt).save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a result table to a new folder; one that exists is left alone, with an error."""
+    df.write.format(fmt).save(path)
 
 
 def write_updates(
