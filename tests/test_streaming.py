@@ -78,6 +78,19 @@ def test_late_line_is_dropped(spark, scratch_dir):
     assert sorted((r.status, r.start_ms - t0) for r in log) == [(1, 20_000)]
 
 
+def test_late_lines_are_listed(spark, scratch_dir):
+    t0 = 1547727950000
+    landing, late = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "late")
+    deliveries = [[("V", 20), ("V", 5)], [("V", 10), ("W", 20), ("W", 19)], [("V", 30), ("W", 21)], [("W", 29)]]
+    for rows in deliveries:
+        land(_lines(spark, [(vin, t0 + t) for vin, t in rows]), landing)
+        s = S.StreamSettings(available_now=True)
+        S.run_to_completion([S.start_late_lines(spark, landing, late, os.path.join(scratch_dir, "ck"), s)])
+    # Late is what lies behind the fleet's clock of earlier micro-batches.
+    found = sorted((r.vin, r.ts - t0, r.clock_ms - t0) for r in S.read_batches(spark, late).collect())
+    assert found == [("V", 10, 20), ("W", 19, 20), ("W", 29, 30)]
+
+
 def test_bundles_stream_equals_batch(spark, data_dir, scratch_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/telemetry_lines.parquet")
     batch = U.group_updates(U.update_log(jobs.lines_timeline(lines), "repeat", keep_pos=True))
