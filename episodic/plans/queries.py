@@ -21,7 +21,7 @@ from episodic.functions.catalog import (
     PRODUCTION_GAP_MS,
     catalog_names,
 )
-from episodic.operators import context, diag, parse, quality, recurrence, reports
+from episodic.operators import context, devices, diag, parse, quality, recurrence, reports
 from episodic.operators import updates as U
 from episodic.operators.timeline import Timeline, span_table
 from episodic.plans import jobs
@@ -130,6 +130,11 @@ def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.select("line_id", "gateway", "received_at", "vin", "ts", "veh_odo", *LEGACY_ALARMS)
 
 
+def placeholder_vin_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings under placeholder VINs, split into probable devices by odometer."""
+    return devices.split_placeholders(parse.accepted(_parsed(spark, tables_dir)))
+
+
 # --- decoded readings table ---------------------------------------------------
 
 
