@@ -30,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episodic.llm.components import connected_components, join_roots
+from episodic.llm.components import join_roots
 from episodic.llm.storage import saved
+from episodic.operators.components import connected_components
 
 #: Distinct vectors in one block of a cell.
 BLOCK = 4096

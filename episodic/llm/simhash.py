@@ -34,8 +34,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episodic.llm.components import connected_components, join_roots
+from episodic.llm.components import join_roots
 from episodic.llm.storage import saved
+from episodic.operators.components import connected_components
 
 HASH_SEED = 42
 PIVOTS = np.random.RandomState(64).randint(0, 2**64, 24, np.uint64)
