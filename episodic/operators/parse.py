@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from episodic.functions.catalog import ALARMS, LEGACY_ALARMS
+from episodic.functions.catalog import ALARMS, LEGACY_ALARMS, MAX_TS_EXCLUSIVE
 from episodic.functions.fields import flag_text, integer_text, number_text, valid_time
 
 MALFORMED, NO_VIN, BAD_TS = "malformed", "no_vin", "bad_ts"
@@ -39,14 +39,17 @@ def _text_schema(alarms: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def parse_telemetry(lines: DataFrame, alarms: Sequence[str] = ALARMS, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def parse_telemetry(
+    lines: DataFrame, alarms: Sequence[str] = ALARMS, keep: Sequence[str] = ("line_id",), ts_below: int = MAX_TS_EXCLUSIVE
+) -> DataFrame:
     """One typed reading per line of ``lines`` (a ``value`` text column).
 
     Keys and strings may use double or single quotes or go unquoted; unknown
     keys are ignored and key names are case-sensitive.  ``ts`` is an integer
     or a string holding one; ``veh_odo`` a number or a string holding one;
     each flag an integer (1.0 counts), a string holding one, or a boolean.
-    Columns named in ``keep`` are carried through unchanged.
+    Columns named in ``keep`` are carried through unchanged.  Times from
+    ``ts_below`` on are rejected.
     """
     # Read as the only element of an array, a line with anything before or after
     # its object does not pass.
@@ -70,7 +73,7 @@ def parse_telemetry(lines: DataFrame, alarms: Sequence[str] = ALARMS, keep: Sequ
         *[field(flag_text(F.col(f"j.`{a}`"))).alias(a) for a in alarms],
         F.when(malformed, F.lit(MALFORMED))
         .when(vin.isNull(), F.lit(NO_VIN))
-        .when(~valid_time(ts), F.lit(BAD_TS))
+        .when(~valid_time(ts) | (ts >= ts_below), F.lit(BAD_TS))
         .alias("reject_reason"),
     )
     return out

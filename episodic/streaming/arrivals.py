@@ -11,7 +11,7 @@ What counts is a line's own delay and the arrival clock, so one reading with a
 time far ahead neither makes others late nor ends their episodes.  Spans are found
 by the batch engine, which splits a vehicle with very many readings by time.
 
-Tables under ``out``, one folder for each micro-batch: ``updates``, ``late``,
+Tables under ``out``, one part for each micro-batch: ``updates``, ``late``,
 ``quarantine`` and ``carried``.
 """
 
@@ -29,7 +29,7 @@ from episodic.functions.fields import epoch_ms
 from episodic.operators import parse
 from episodic.operators.timeline import build_timeline
 from episodic.operators.updates import UPDATE_COLUMNS, update_log
-from episodic.sources.versions import list_folders
+from episodic.sources import versions
 from episodic.streaming.jobs import StreamSettings, lines_stream, start_per_batch
 
 LINE = ("line_id", "gateway", "received_at", "value")
@@ -39,11 +39,11 @@ FLUSHED = "-flushed"
 
 def _carried(spark: SparkSession, out: str, before: str | None = None) -> tuple[str | None, DataFrame]:
     """Name and content of the newest carried table, of those before a micro-batch."""
-    parts = [p[5:] for p in list_folders(spark, os.path.join(out, "carried"), "_SUCCESS")]
-    parts = [p for p in parts if before is None or p < before]
-    if not parts:
+    parts = versions.parts(spark, os.path.join(out, "carried"))
+    names = [name for name in parts if before is None or name < before]
+    if not names:
         return None, spark.createDataFrame([], CARRIED)
-    return parts[-1], spark.read.schema(CARRIED).parquet(os.path.join(out, "carried", f"part={parts[-1]}"))
+    return names[-1], spark.read.schema(CARRIED).parquet(parts[names[-1]])
 
 
 def _settle(readings: DataFrame, out: str, part: str, s: StreamSettings, final: Column) -> None:
@@ -51,14 +51,13 @@ def _settle(readings: DataFrame, out: str, part: str, s: StreamSettings, final:
     tl = build_timeline(readings, s.alarms, s.gap_ms, s.idle_ms)
     done = replace(tl, episodes=tl.episodes.where(final), readings=tl.readings.where(final))
     log = update_log(done, s.policy, as_of_ms=MAX_TS_EXCLUSIVE + s.idle_ms).select(*UPDATE_COLUMNS)
-    # A replayed micro-batch replaces what its first attempt wrote.
-    log.write.mode("overwrite").parquet(os.path.join(out, "updates", f"part={part}"))
+    versions.write_part(log, os.path.join(out, "updates"), part)
     firing = [
         F.when(F.col("mask").bitwiseAND(F.lit(1 << i)) != 0, F.struct(F.col("odos")[i].alias("veh_odo"), F.lit(1 << i).cast("bigint").alias("mask")))
         for i in range(len(s.alarms))
     ]
     left = tl.readings.where(~final).select("vin", "ts", F.inline(F.filter(F.array(*firing), lambda x: x.isNotNull())))
-    left.write.mode("overwrite").parquet(os.path.join(out, "carried", f"part={part}"))
+    versions.write_part(left, os.path.join(out, "carried"), part)
 
 
 def start_updates_by_arrival(
@@ -68,7 +67,7 @@ def start_updates_by_arrival(
     policy ``repeat`` needs line counts, which are not carried."""
     if s.policy == "repeat":
         raise ValueError("the repeating policy needs every line, not only its reading")
-    lines = parse.parse_telemetry(lines_stream(spark, landing, s), s.alarms, keep=LINE)
+    lines = parse.parse_telemetry(lines_stream(spark, landing, s), s.alarms, keep=LINE, ts_below=s.ts_below)
     lines = lines.select(*LINE, "vin", "ts", "veh_odo", parse.alarm_mask(s.alarms).alias("mask"), "reject_reason")
 
     def settle(batch: DataFrame, batch_id: int) -> None:
@@ -76,19 +75,15 @@ def start_updates_by_arrival(
         usable = F.col("reject_reason").isNull()
         received = epoch_ms(F.col("received_at"))
         late = F.coalesce(received - F.col("ts") > lateness_ms, F.lit(False))
-        batch = batch.persist()
-        try:
-            clock = batch.agg(F.max(received)).first()[0]
-            if clock is None:
-                return
-            batch.where(~usable).select(*LINE, "reject_reason").write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"part={part}"))
-            batch.where(usable & late).select(*LINE, "vin", "ts").write.mode("overwrite").parquet(os.path.join(out, "late", f"part={part}"))
-            readings = batch.where(usable & ~late & (F.col("mask") != 0)).select("vin", "ts", "veh_odo", "mask")
-            _, carried = _carried(spark, out, before=part)
-            final = F.col("span_last") + s.idle_ms < clock - lateness_ms
-            _settle(readings.unionByName(carried), out, part, s, final)
-        finally:
-            batch.unpersist()
+        clock = batch.agg(F.max(received)).first()[0]
+        if clock is None:
+            return
+        versions.write_part(batch.where(~usable).select(*LINE, "reject_reason"), os.path.join(out, "quarantine"), part)
+        versions.write_part(batch.where(usable & late).select(*LINE, "vin", "ts"), os.path.join(out, "late"), part)
+        readings = batch.where(usable & ~late & (F.col("mask") != 0)).select("vin", "ts", "veh_odo", "mask")
+        _, carried = _carried(spark, out, before=part)
+        final = F.col("span_last") + s.idle_ms < clock - lateness_ms
+        _settle(readings.unionByName(carried), out, part, s, final)
 
     return start_per_batch(lines, settle, os.path.join(checkpoint, "arrivals"), s, f"arrivals-{os.path.basename(out)}")
 
@@ -103,4 +98,4 @@ def flush(spark: SparkSession, out: str, s: StreamSettings) -> None:
 
 def read_parts(spark: SparkSession, out: str, table: str) -> DataFrame:
     """One of the stream's tables, all micro-batches together."""
-    return spark.read.parquet(os.path.join(out, table)).drop("part")
+    return versions.read_parts(spark, os.path.join(out, table))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from episodic.operators import parse
 from episodic.operators import updates as U
 from episodic.plans import jobs
+from episodic.sources import versions
 from episodic.streaming import jobs as S
 
 LINE_COLUMNS = ["line_id", "gateway", "received_at", "value"]
@@ -91,6 +92,27 @@ def test_late_lines_are_listed(spark, scratch_dir):
     assert found == [("V", 10, 20), ("W", 19, 20), ("W", 29, 30)]
 
 
+def test_reading_far_ahead_is_rejected(spark, scratch_dir):
+    t0 = 1547727950000
+    landing = os.path.join(scratch_dir, "landing")
+    for rows in ([("V", t0), ("W", t0 + 10**10)], [("V", t0 + 1_000)], [("V", t0 + 20_000)]):
+        land(_lines(spark, rows), landing)
+        log = run_updates(spark, landing, scratch_dir, ts_below=t0 + 10**9)
+    # Neither does W open an episode nor does V's time out: it goes on and then closes.
+    assert sorted((r.vin, r.status, r.start_ms - t0, r.end_ms - t0) for r in log.collect()) == [
+        ("V", 0, 0, 1_000), ("V", 1, 0, 0), ("V", 1, 20_000, 20_000)
+    ]
+    assert [r.reject_reason for r in spark.read.parquet(os.path.join(scratch_dir, "quarantine")).collect()] == ["bad_ts"]
+
+
+def test_part_written_twice_counts_once(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    os.makedirs(os.path.join(table, "part=1.unfinished"))
+    assert versions.write_part(spark.range(3), table, "1") == versions.write_part(spark.range(3), table, "1")
+    versions.write_part(spark.range(3, 5), table, "2")
+    assert sorted(r.id for r in versions.read_parts(spark, table).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_bundles_stream_equals_batch(spark, data_dir, scratch_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/telemetry_lines.parquet")
     batch = U.group_updates(U.update_log(jobs.lines_timeline(lines), "repeat", keep_pos=True))
@@ -112,7 +134,7 @@ def test_write_updates_and_graceful_stop(spark, data_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     land(lines, landing)
     s = S.StreamSettings()
-    log = S.track_episodes(S.alarm_reading_stream(S.lines_stream(spark, landing, s), s.alarms), s)
+    log = S.track_episodes(S.alarm_reading_stream(S.lines_stream(spark, landing, s), s), s)
     q = write_updates(log.where(~F.col("snapshot")).select(*U.UPDATE_COLUMNS), os.path.join(scratch_dir, "u"),
                       os.path.join(scratch_dir, "ck"))
     S.stop_gracefully([q])
