@@ -2,18 +2,21 @@
 
 Every word of a text is tagged as toxic or not.  A word's evidence is a sum of
 weights for the word itself and for its beginnings, so inflected forms are
-recognised; transition weights tie neighbouring tags.  Forward-backward gives each
+recognised, and of one weight that all known toxic forms share; transition weights
+tie neighbouring tags.  Forward-backward gives each
 word's marginal probability.  A document's score is the highest marginal, and its
 offending offsets are the words whose marginal reaches one half.
 
 Labels exist for whole documents only, so the training words are labelled first:
-a word form counts as toxic if nearly all documents with it are toxic, which could
-not be chance given how many forms there are, and if it stands in many different
-contexts.  The last condition keeps out words of passages that are merely copied
-a lot.
+a word form counts as toxic if nearly all documents with it are toxic, which is
+hardly ever chance given how many forms there are, and if it stands in many
+different contexts.  The last condition keeps out words of passages that are merely
+copied a lot.  Forms are counted over all labelled documents, so rare words and
+languages count too.
 
-Training uses a bounded sample of labelled documents in one task; the model is a
-few thousand weights and is sent to every task.
+The weights are fitted on a bounded sample of labelled documents in one task.  A
+toxic form that the sample lacks has the shared weight.  The model has the size of
+the toxic vocabulary and is sent to every task.
 
 A null text counts as empty; texts without words score 0.  Documents whose label
 is null or missing are scored but not learned from; without toxic labels every
@@ -31,13 +34,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episodic.llm.arrow_text import SpanHasher, flat_text, row_blocks, word_spans
-from episodic.llm.quality import CLASSES, labelled_sample
+from episodic.llm.quality import CLASSES, labelled, labelled_sample
+from episodic.llm.storage import saved
 
-#: Labelled documents of either kind that are learned from at most.
+#: Labelled documents of either kind that the weights are fitted on at most.
 SAMPLE = 1500
 #: A word's evidence: its first bytes, so many of them; the last is the whole word.
 BEGINNINGS = (4, 5, 6, 1 << 30)
-#: Accepted chance that any one of the forms qualifies by accident.
+#: Accepted share of forms that qualify by accident.
 CHANCE = 0.01
 ROUNDS, STEP, PENALTY = 100, 0.15, 1e-3
 #: Messages along a chain forget what is further away than this many words, to
@@ -82,6 +86,10 @@ class FormTable:
             found[likely[hit]] = at[hit]
         return found.reshape(hashes.shape)
 
+    def any(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether any form of each word is known."""
+        return (self(hashes) < len(self.forms)).any(axis=1)
+
 
 def _pass_on(odds: np.ndarray, stay: np.ndarray) -> np.ndarray:
     """Log-odds of the next tag that a tag's log-odds ``odds`` imply under the
@@ -126,47 +134,71 @@ def windows(known: np.ndarray, first: np.ndarray, margin: int) -> tuple[np.ndarr
     return near, np.append(np.flatnonzero(starts), len(near))
 
 
-def _toxic_forms(toxic: list, clean: list) -> np.ndarray:
-    """Forms that mark toxic rows; see the module's description.
-    Both are lists of (forms, first word of each row)."""
-    doc = np.concatenate([np.repeat(np.arange(len(first) - 1), np.diff(first)) + i * (1 << 20) for i, (_, first) in enumerate(toxic)])
-    forms = np.concatenate([x for x, _ in toxic])
-    context = np.roll(forms[:, -1], -1) * np.uint64(3) + np.roll(forms[:, -1], 1)
-    # Occurrences: form, document, and the words around it.
-    form, doc, context = (x.ravel() for x in (forms, np.repeat(doc, forms.shape[1]), np.repeat(context, forms.shape[1])))
-    known, form = np.unique(form, return_inverse=True)
-    order = np.lexsort((context, doc, form))
-    form, doc, context = form[order], doc[order], context[order]
-    new = np.ones(len(form), bool)
-    new[1:] = (form[1:] != form[:-1]) | (doc[1:] != doc[:-1])
-    for_it = np.bincount(form[new], minlength=len(known))
-    common = for_it >= 3
-    table = FormTable(known[common])
-    against = np.zeros(len(table.forms) + 1, np.int64)
-    for forms, first in clean:
-        row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        seen = np.unique((row[:, None] * len(against) + table(forms)).ravel())
-        against += np.bincount(seen % len(against), minlength=len(against))
-    # Chance that a form's documents are toxic ones as often as they are (Chernoff bound).
-    rows = [sum(len(first) - 1 for _, first in x) for x in (toxic, clean)]
-    base = rows[0] / sum(rows)
-    for_it, against = for_it[common], against[:-1]
-    share = for_it / (for_it + against)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = (for_it + against) * (share * np.log(share / base) + np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - base)), 0.0))
-    able = np.zeros(len(known), bool)
-    able[common] = (share > 0.9) & (surprise > np.log(len(known) / CHANCE))
-    order = np.lexsort((context, form))
-    form, context = form[order], context[order]
-    new = np.ones(len(form), bool)
-    new[1:] = (form[1:] != form[:-1]) | (context[1:] != context[:-1])
-    contexts = np.bincount(form[new], minlength=len(known))[common]
-    able[common] &= contexts >= np.maximum(for_it / 3, np.log(len(known) / CHANCE) / -np.log(base))
-    return known[able]
-
-
-def train(texts: pa.Array, toxic: np.ndarray) -> dict | None:
-    """The model learned from whole labelled texts, or None without evidence."""
+def _form_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (text, label): in how many toxic and clean texts each form stands,
+    for every block of text; the null form stands in all."""
+    for batch in batches:
+        start = 0
+        for block in row_blocks(batch.column(0), _BLOCK):
+            toxic = batch.column(1).slice(start, len(block)).to_numpy() == 1
+            start += len(block)
+            forms, _, _, first, _ = words(block)
+            form, number = np.unique(forms, return_inverse=True)
+            row = np.repeat(np.arange(len(block)), np.diff(first))
+            seen = np.unique((row[:, None] * len(form) + number.reshape(forms.shape)).ravel())
+            row, number = np.divmod(seen, max(len(form), 1))
+            bad, every = np.bincount(number[toxic[row]], minlength=len(form)), np.bincount(number, minlength=len(form))
+            all_texts = np.arange(len(form) + 1) == len(form)
+            columns = [pa.array(np.append(form, np.uint64(0)).view(np.int64), mask=all_texts), pa.array(np.append(bad, toxic.sum())), pa.array(np.append(every - bad, (~toxic).sum()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["form", "toxic", "clean"])
+
+
+def _least_surprise(found: dict[int, int], forms: int) -> float:
+    """The least surprise at which chance explains no more than the accepted share
+    of the forms that reach it (Benjamini-Hochberg).  ``found`` has the number of
+    candidates by whole surprise, out of ``forms``."""
+    able = [s for s in found if forms * np.exp(-s) <= CHANCE * sum(n for other, n in found.items() if other >= s)]
+    return float(min(able, default=np.inf))
+
+
+def toxic_forms(texts: DataFrame, toxic: DataFrame) -> np.ndarray:
+    """Forms that mark toxic texts; see the module's description.  ``texts`` has
+    distinct texts with a label of 0 or 1, ``toxic`` those with 1."""
+    counts = texts.mapInArrow(_form_counts, "form long, toxic long, clean long").groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = saved(counts.filter("toxic > 0"), "word-forms")
+    total = counts.filter("form is null").first()
+    if not total or not total.clean:
+        return np.zeros(0, np.uint64)
+    # Chance that a form's texts are toxic ones as often as they are (Chernoff bound).
+    base = total.toxic / (total.toxic + total.clean)
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    surprise = (F.col("toxic") + F.col("clean")) * (share * F.log(share / base) + rest)
+    able = counts.filter(F.col("form").isNotNull() & (F.col("toxic") >= 3) & (share > 0.9)).withColumn("surprise", surprise)
+    found = able.groupBy(F.least(F.floor("surprise"), F.lit(100)).alias("s")).count().collect()
+    least = _least_surprise({r["s"]: r["count"] for r in found}, counts.count() - 1)
+    able = able.filter(F.col("surprise") >= least)
+    shared = texts.sparkSession.sparkContext.broadcast(np.array([r.form for r in able.select("form").collect()], np.int64).view(np.uint64))
+    if not len(shared.value):
+        return shared.value
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = FormTable(shared.value)
+        for batch in batches:
+            for block in row_blocks(batch.column(0), _BLOCK):
+                forms = words(block)[0]
+                around = np.roll(forms[:, -1], -1) * np.uint64(3) + np.roll(forms[:, -1], 1)
+                word, kind = np.nonzero(table(forms) < len(table.forms))
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (forms[word, kind], around[word])], names=["form", "context"])
+
+    around = toxic.select("text").mapInArrow(contexts, "form long, context long").groupBy("form").agg(F.count_distinct("context").alias("contexts"))
+    picked = able.join(around, "form").filter(F.col("contexts") >= F.greatest(F.col("toxic") / 3, F.lit(least / -np.log(base))))
+    return np.array([r.form for r in picked.select("form").collect()], np.int64).view(np.uint64)
+
+
+def train(texts: pa.Array, toxic: np.ndarray, marks: np.ndarray) -> dict | None:
+    """The model learned from whole labelled texts and the toxic forms ``marks``,
+    or None without evidence."""
     parts = {1: [], 0: []}
     for kind in parts:
         for block in row_blocks(texts.filter(pa.array(toxic == kind)), _BLOCK):
@@ -174,19 +206,20 @@ def train(texts: pa.Array, toxic: np.ndarray) -> dict | None:
             parts[kind].append((forms, first))
     if not parts[1] or not parts[0]:
         return None
-    picked = FormTable(_toxic_forms(parts[1], parts[0]))
-    if not len(picked.forms):
-        return None
-    # Labelled words: picked forms in toxic documents.  Words far from any known
+    picked = FormTable(marks)
+    # Labelled words: toxic forms in toxic documents.  Words far from any known
     # form teach nothing new, so chains are cut to the neighbourhoods of such words.
-    tagged = [(forms, first, (picked(forms) < len(picked.forms)).any(axis=1) & (kind == 1)) for kind in (1, 0) for forms, first in parts[kind]]
-    table = FormTable(np.unique(np.concatenate([forms[tags] for forms, _, tags in tagged])))
+    tagged = [(forms, first, picked.any(forms), kind == 1) for kind in (1, 0) for forms, first in parts[kind]]
+    table = FormTable(np.unique(np.concatenate([forms[marked & bad] for forms, _, marked, bad in tagged])))
+    if not len(table.forms):
+        return None
+    known = len(table.forms)
     numbers, tags, first, words_so_far = [], [], [np.zeros(1, np.int64)], 0
-    for forms, bounds, labels in tagged:
-        number = table(forms)
-        near, begins = windows((number < len(table.forms)).any(axis=1), bounds, MARGIN // 4)
+    for forms, bounds, marked, bad in tagged:
+        number = np.column_stack([table(forms), known + marked])
+        near, begins = windows((number != known).any(axis=1), bounds, MARGIN // 4)
         numbers.append(number[near])
-        tags.append(labels[near])
+        tags.append((marked & bad)[near])
         first.append(begins[1:] + words_so_far)
         words_so_far += len(near)
     number, tags, first = np.concatenate(numbers), np.concatenate(tags), np.concatenate(first)
@@ -194,16 +227,15 @@ def train(texts: pa.Array, toxic: np.ndarray) -> dict | None:
     inner[first[1:] - 1] = False
     pair = np.flatnonzero(inner)
     labelled = np.bincount(2 * tags[pair] + tags[pair + 1], minlength=4)
-    # Parameters: a weight for each form, 0 for unknown ones, then the bias and four transition scores.
-    known = len(table.forms)
-    values, mean, spread = np.zeros(known + 6), np.zeros(known + 6), np.zeros(known + 6)
-    values[known + 1] = -4.0
+    # Parameters: a weight for each form, 0 for unknown ones, the weight that toxic forms share, then the bias and four transition scores.
+    values, mean, spread = np.zeros(known + 7), np.zeros(known + 7), np.zeros(known + 7)
+    values[known + 2] = -4.0
     random = np.random.RandomState(7)
     for turn in range(1, ROUNDS + 1):
-        bias, stay = values[known + 1], values[known + 2 :].reshape(2, 2)
-        # Hiding the longer forms now and then teaches the shorter ones to do alone.
+        bias, stay = values[known + 2], values[known + 3 :].reshape(2, 2)
+        # Hiding the longer forms and the shared weight now and then teaches the others to do alone.
         shown = np.ones(number.shape)
-        shown[:, -2:] = random.rand(len(number), 2) < 0.7
+        shown[:, 2:] = random.rand(len(number), 3) < 0.7
         evidence = (values[number] * shown).sum(axis=1) + bias
         odds, before, after = marginals(evidence, first, bias, stay)
         gap = 1 / (1 + np.exp(-np.clip(odds, -35, 35))) - tags
@@ -211,26 +243,27 @@ def train(texts: pa.Array, toxic: np.ndarray) -> dict | None:
         joint = np.stack([np.full(len(pair), stay[0, 0]), right + stay[0, 1], left + stay[1, 0], left + right + stay[1, 1]])
         joint = np.exp(joint - joint.max(axis=0))
         slope = PENALTY * values
-        slope[: known + 1] += np.bincount(number.ravel(), (gap[:, None] * shown).ravel(), known + 1)
-        slope[known + 1] += gap.sum()
-        slope[known + 2 :] += (joint / joint.sum(axis=0)).sum(axis=1) - labelled
+        slope[: known + 2] += np.bincount(number.ravel(), (gap[:, None] * shown).ravel(), known + 2)
+        slope[known + 2] += gap.sum()
+        slope[known + 3 :] += (joint / joint.sum(axis=0)).sum(axis=1) - labelled
         slope[known] = 0.0
         # Steps of even size for rare and common forms (Adam).
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         values -= STEP * (mean / (1 - 0.9**turn)) / (np.sqrt(spread / (1 - 0.99**turn)) + 1e-9)
-    return {"forms": table.forms, "weights": values[: known + 1], "bias": float(values[known + 1]), "stay": values[known + 2 :].reshape(2, 2)}
+    return {"forms": table.forms, "marks": marks, "weights": values[: known + 2], "bias": float(values[known + 2]), "stay": values[known + 3 :].reshape(2, 2)}
 
 
 class Tagger:
     def __init__(self, model: dict):
-        self.table, self.weights = FormTable(model["forms"]), model["weights"]
+        self.table, self.marks, self.weights = FormTable(model["forms"]), FormTable(model["marks"]), model["weights"]
         self.bias, self.stay = model["bias"], model["stay"]
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each row's score, and its toxic spans as (first, length) in UTF-8 bytes."""
         forms, starts, ends, first, bounds = words(column)
-        number = self.table(forms)
-        near, begins = windows((number < len(self.table.forms)).any(axis=1), first, MARGIN)
+        known = len(self.table.forms)
+        number = np.column_stack([self.table(forms), known + self.marks.any(forms)])
+        near, begins = windows((number != known).any(axis=1), first, MARGIN)
         found, _, _ = marginals(self.weights[number[near]].sum(axis=1) + self.bias, begins, self.bias, self.stay)
         # Every other word has unknown words only for MARGIN words on either side.
         odds = np.full(len(forms), self.bias + _settled(self.bias, self.stay) + _settled(self.bias, self.stay.T))
@@ -254,13 +287,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, label: s
         batches = [x for x in batches if x.num_rows]
         if batches:
             rows = pa.Table.from_batches(batches).combine_chunks()
-            found = train(rows["text"].combine_chunks(), rows["label"].to_numpy())
+            found = train(rows["text"].combine_chunks(), rows["label"].to_numpy(), marks)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)])], names=["model"])
 
+    # A text that occurs many times is learned from once.
+    distinct = lambda rows: rows.groupBy("text").agg(F.max("label").alias("label"))
+    marks = toxic_forms(*[distinct(labelled(docs, labels, label, rows, id_col, text_col)) for rows in (usable, usable & (F.col(label) == 1))])
     either = [labelled_sample(docs, labels, label, usable & (F.col(label) == kind), SAMPLE, id_col, text_col) for kind in (0, 1)]
-    # A text that occurs many times is learned from once; one bounded sample, one task.
-    sample = either[0].union(either[1]).groupBy("text").agg(F.max("label").alias("label"))
-    learned = sample.repartitionByRange(1, "text").sortWithinPartitions("text").mapInArrow(fit, "model binary").first()
+    # One bounded sample, one task.
+    learned = distinct(either[0].union(either[1])).repartitionByRange(1, "text").sortWithinPartitions("text").mapInArrow(fit, "model binary").first()
     model = docs.sparkSession.sparkContext.broadcast(bytes(learned.model) if learned else pickle.dumps(None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
