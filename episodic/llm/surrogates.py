@@ -11,8 +11,9 @@ consonant), digits become digits, a card's check digit is computed anew, and
 separators stay.  A permutation maps distinct values to distinct surrogates, so no two
 people merge, and it never maps a value to itself.  It depends on the key and the
 value alone, so one value has the same surrogate in every document and on every
-machine, however it is spaced or capitalised.  The form of address stays, and
-given names are exchanged within their gender.  :func:`collisions` checks
+machine, however it is spaced or capitalised.  The form of address stays.  Every
+word of a name has its own surrogate, so a surname is recognised with and without
+given names; listed given names are exchanged within their gender and script.  :func:`collisions` checks
 distinctness over a whole corpus.
 
 A null text stays null and has no entities.
@@ -33,8 +34,11 @@ GIVEN_NAMES = {
     "female": "Alice Amelie Anna Camille Carmen Clara Elena Emily Emma Greta Hannah Ingrid Julia Laura Lucia Maria Olivia Paula Sarah Sophie".split(),
     "male": "Antonio Carlos Daniel David Felix Hugo Jack James Javier Jean John Jonas Karl Louis Lukas Martin Michael Oliver Paul Thomas".split(),
 }
+_GIVEN = {name.lower(): (row, i) for row in GIVEN_NAMES.values() for i, name in enumerate(row)}
 #: Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+#: Words inside a name that are no names themselves; they stay.
+PARTICLES = "von van vom zu zur zum der den dem de del della dei di da do dos das du des la le las los el y e af av al bin ibn ben ter ten te".split()
 #: Alphabets whose letters are exchanged among themselves.
 ALPHABETS = [
     "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
@@ -43,15 +47,27 @@ ALPHABETS = [
 _PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 _HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")}
 
+_TITLE = rf"(?:{'|'.join(TITLES)})\b"
+_CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+#: A capitalised word or an initial, without the ending of a possessive.
+_NAME = rf"(?!{_TITLE})(?:[dl]['’])?[{_CAPITAL}](?:\.(?= ?[{_CAPITAL}])|\w*(?:['’-](?!s\b)\w+)*)"
+_PARTICLE = rf"(?:{'|'.join(PARTICLES)})"
+#: National numbers: pairs (French), area code and number (German, British), and nine digits (Spanish).
+_NATIONAL = (
+    r"0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}"
+    r"|(?:\(0\d{1,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))(?=(?:[ -]?\d){5,9}(?![ -]?\d))\d+(?:[ -]\d+)*"
+    r"|[6-9]\d\d(?: \d{3} \d{3}| \d\d \d\d \d\d)(?! ?\d)"
+)
+
 PATTERNS = {
-    "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.+'%&-])[\w.+'%&-]*\w[+_-]*@[\w-]+(?:\.[\w-]+)*\.(?:xn--[\w-]+|[^\W\d_]{2,})",
     "credential": r"\bAKIA[A-Z0-9]{16}\b|(?i:\b(?:password|passwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?)[^\s\"']{6,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-    "name": rf"\b(?:{'|'.join(TITLES)})\.?(?: [A-ZÀ-ÞА-ЯΑ-Ω][\w'-]+){{1,2}}",
+    "phone": rf"(?<![\d+])(?<!\d[.,/-])(?:{_NATIONAL})(?!\d)|" r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+    "name": rf"\b{_TITLE}\.?(?:\s+{_TITLE}\.?)*\s+(?:{_PARTICLE} )*{_NAME}(?: ?(?:(?<=\.)|(?<= ))(?:{_PARTICLE} )*{_NAME})*",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Every pattern needs one of these; texts without any are left alone at once.
@@ -116,21 +132,27 @@ class Surrogates:
         """``text`` with its digits after the first ``fixed`` ones exchanged;
         how they are grouped plays no part in the choice."""
         digits = re.sub(r"\D", "", text)
-        rest = iter(digits[:fixed] + self.letters(digits[fixed:], purpose + digits[:fixed]))
+        new = self.letters(digits[fixed:], purpose + digits[:fixed])
+        while not fixed and digits[0] != "0" and new[0] == "0":  # numbers with a leading zero are a format of their own
+            new = self.letters(new, purpose)
+        rest = iter(digits[:fixed] + new)
         return re.sub(r"\d", lambda _: next(rest), text)
 
+    def name_part(self, name: str) -> str:
+        """The surrogate of one word of a name, wherever in the name it stands."""
+        low = name.lower()
+        if low in _GIVEN:
+            row, i = _GIVEN[low]
+            new = row[self.permute([i], [len(row)], "given")[0]]
+            return new.upper() if name.isupper() else new
+        new = self.letters(low, "family")
+        while new in _GIVEN:  # listed names are surrogates of listed names only
+            new = self.letters(new, "family")
+        return "".join(b.upper() if a.isupper() else b for a, b in zip(name, new, strict=True)) if len(new) == len(name) else new
+
     def name(self, text: str) -> str:
-        title, *names = re.split(r"(?<=\w)(?:\.? )", text)
-        out = text[: text.index(" ") + 1]
-        for i, name in enumerate(names):
-            row = next((row for row in GIVEN_NAMES.values() if name in row), None) if i < len(names) - 1 or len(names) == 1 else None
-            if row:
-                new = row[self.permute([row.index(name)], [len(row)], "given")[0]]
-            else:
-                low = self.letters(name.lower(), "family")
-                new = "".join(b.upper() if a.isupper() else b for a, b in zip(name, low, strict=True)) if len(low) == len(name) else low
-            out += (" " if i else "") + new
-        return out
+        keep = {*TITLES, *PARTICLES}
+        return re.sub(r"[\w'’]+", lambda part: part[0] if part[0] in keep else self.name_part(part[0]), text)
 
     def __call__(self, kind: str, text: str) -> str:
         """The surrogate of an entity of one of the kinds of :data:`PATTERNS`."""
@@ -148,7 +170,7 @@ class Surrogates:
             rest = iter([*new, (_check_digit(new) + error) % 10])
             return re.sub(r"\d", lambda _: str(next(rest)), text)
         if kind == "phone":
-            return self.digits(text, "phone", 1 if text[0] == "+" else 0)
+            return self.digits(text, "phone", 1 if re.match(r"\+|\(?0", text) else 0)
         if kind == "ssn":
             return self.digits(text, "ssn")
         if kind == "name":
