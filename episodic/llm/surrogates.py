@@ -29,10 +29,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Given names by gender; a name is exchanged for another of its own row.
+#: Given names by gender and script; a name is exchanged for another of its own row.
 GIVEN_NAMES = {
-    "female": "Alice Amelie Anna Camille Carmen Clara Elena Emily Emma Greta Hannah Ingrid Julia Laura Lucia Maria Olivia Paula Sarah Sophie".split(),
-    "male": "Antonio Carlos Daniel David Felix Hugo Jack James Javier Jean John Jonas Karl Louis Lukas Martin Michael Oliver Paul Thomas".split(),
+    "female": """Abigail Adele Agnes Alexandra Alice Alicia Alison Amanda Amelia Amelie Amy Ana Andrea Angela Anita Anna Anne Annette Antonia Ashley Astrid
+        Barbara Beatrice Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline Catherine Charlotte Chloe Christina Christine Clara Claire Claudia Cristina Cynthia
+        Deborah Denise Diana Dolores Donna Dorothy Elena Elisabeth Elizabeth Emily Emma Erika Esther Eva Evelyn Florence Frieda Gabriele Gisela Gloria Grace Greta
+        Hannah Heidi Heike Helen Helga Ines Ingrid Irene Isabel Isabelle Jacqueline Jane Janet Jennifer Jessica Joan Johanna Judith Julia Julie Karen Karin Katharina Kimberly
+        Laura Lena Linda Lisa Louise Lucia Lucy Manon Margaret Maria Marie Marta Martina Mary Melissa Michelle Monica Monika Nancy Natalie Nicole Nina Olivia
+        Pamela Patricia Paula Petra Pilar Rachel Rebecca Renate Rosa Rosario Ruth Sabine Sandra Sara Sarah Sharon Silvia Sophia Sophie Stephanie Susan Susanne Sylvie
+        Teresa Theresa Ursula Valerie Veronica Victoria Virginia""".split(),
+    "male": """Aaron Adam Adrian Alain Alan Albert Alberto Alejandro Alexander Alfred Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brian Bruno
+        Carlos Charles Christian Christoph Christopher Claude Daniel David Dennis Diego Dieter Dominik Donald Douglas Edward Emil Enrique Eric Ernst Felix Fernando Francisco Frank Franz
+        Gary George Georg Gerald Gerhard Guillaume Hans Harold Heinrich Helmut Henri Henry Hugo Ignacio Jack Jacob Jacques James Jason Javier Jean Jeffrey Joachim Johann John Jonas Jonathan Jorge Jose Joseph Juan
+        Karl Kenneth Kevin Klaus Larry Laurent Leon Louis Luis Lukas Manuel Marc Marcel Mark Martin Matthew Matthias Michael Michel Miguel Nicholas Nicolas
+        Oliver Oscar Otto Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralph Raymond Richard Robert Roger Ronald Rudolf Ryan Samuel Scott Sebastian Simon Stefan Stephen Steven
+        Theo Thomas Timothy Tobias Ulrich Victor Vincent Walter Werner William Wolfgang Xavier Yves""".split(),
+    "female Cyrillic": "Александра Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Евгения Екатерина Елена Зоя Ирина Ксения Лариса Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Полина Светлана Софья Тамара Татьяна Юлия".split(),
+    "male Cyrillic": "Александр Алексей Анатолий Андрей Антон Борис Вадим Валерий Василий Виктор Виталий Владимир Григорий Денис Дмитрий Евгений Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Юрий".split(),
+    "female Greek": "Αγγελική Αικατερίνη Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Ευαγγελία Ιωάννα Κωνσταντίνα Μαρία Παναγιώτα Σοφία Χριστίνα".split(),
+    "male Greek": "Αθανάσιος Αλέξανδρος Ανδρέας Αντώνιος Βασίλειος Γεώργιος Δημήτριος Εμμανουήλ Ιωάννης Κωνσταντίνος Μιχαήλ Νικόλαος Παναγιώτης Σπυρίδων Χρήστος".split(),
 }
 _GIVEN = {name.lower(): (row, i) for row in GIVEN_NAMES.values() for i, name in enumerate(row)}
 #: Forms of address that announce a name.
