@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm import embeddings, exact, mixing, pieces, quality, sharding, simhash, surrogates, toxicity
+from episodic.llm import embeddings, exact, mixing, pieces, quality, sharding, simhash, surrogates, toxicity, warc
 from episodic.llm.storage import table
+from episodic.sources.tables import fresh_folder
 
 #: Vocabulary of the token jobs, in the folder that TOKENIZER_DIR names.
 MODEL = "piece_bpe_32k.model"
@@ -96,3 +97,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it is too long for one sequence."""
     counts = pieces.count_tokens(table(spark, tables_dir, "documents"), model_file())
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to compressed web archives, as these give it back."""
+    pages, folder = table(spark, tables_dir, "pages"), fresh_folder(spark, "archives")
+    warc.write_archives(pages, folder, "2026-05-04T00:00:00Z")
+    found = warc.read_archives(spark, folder)
+    numbers = [F.col(c).cast(pages.schema["page_id"].dataType).alias(c) for c in ("page_id", "refers_to")]
+    return found.select(numbers[0], "payload_bytes", "payload_digest", "record_type", numbers[1])
