@@ -35,23 +35,24 @@ from episodic.llm.storage import saved
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def _sorted(docs: DataFrame, id_col: str, text_col: str, *payload) -> DataFrame:
-    """(doc_id, text_sha256, normalised, *payload) in content order."""
+def _sorted(docs: DataFrame, id_col: str, text_col: str, whole: bool = False) -> DataFrame:
+    """(doc_id, text_sha256, normalised) in content order; with ``whole`` also the
+    document itself as a struct ``row``, which then carries the only copy of its text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     bare = F.translate(text, WHITE_SPACE, "")
     keyed = docs.select(
         F.col(id_col).alias("doc_id"),
-        text.alias("text"),
+        row if whole else text.alias("text"),
         F.substring(bare, 1, 16).alias("head"),
         F.sha2(bare, 256).alias("text_sha256"),
         (-F.char_length(text)).alias("shortness"),
-        *payload,
     )
     order = ["head", "text_sha256", "shortness", F.col("doc_id").asc_nulls_last()]
     return (
         keyed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("normalised", F.translate("text", WHITE_SPACE, ""))
+        .withColumn("normalised", F.translate(F.coalesce(F.col("row").getField(text_col), F.lit("")) if whole else "text", WHITE_SPACE, ""))
         .drop("head", "shortness", "text")
     )
 
@@ -161,10 +162,9 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     schema = T.StructType().add("row", T.StructType(docs.schema.fields)).add("text_sha256", "string")
     heads = saved(
-        _sorted(docs, id_col, text_col, whole).drop("doc_id").mapInArrow(_heads, schema.add("part", "integer").add("opens", "boolean")),
+        _sorted(docs, id_col, text_col, whole=True).drop("doc_id").mapInArrow(_heads, schema.add("part", "integer").add("opens", "boolean")),
         "content-heads",
     )
     # A partition's first text may have begun in an earlier partition (one row a partition).

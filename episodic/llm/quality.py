@@ -94,27 +94,23 @@ def train(column: pa.Array, labels: np.ndarray) -> np.ndarray:
     return weigh(z, n)
 
 
-def _known_labels(labels: DataFrame, label: str, usable: Column, id_col: str) -> DataFrame:
+def known_labels(labels: DataFrame, label: str, usable: Column, id_col: str) -> DataFrame:
     """(labelled_id, label) of every label of 0 or 1.  Repeated labels count once."""
     known = labels.filter(F.col(label).isin(0, 1) & usable)
     return known.groupBy(F.col(id_col).alias("labelled_id")).agg(F.max(label).cast("int").alias("label"))
 
 
-def _with_labels(docs: DataFrame, known: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def with_labels(docs: DataFrame, known: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text, label) of the documents that ``known`` labels."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.join(known, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, usable: Column, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, text, label) of all documents with a label of 0 or 1."""
-    return _with_labels(docs, _known_labels(labels, label, usable, id_col), id_col, text_col)
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int, id_col: str, text_col: str) -> DataFrame:
-    """The same of at most ``most`` documents, picked and ordered by a hash of
-    their identifier."""
-    picked = _known_labels(labels, label, usable, id_col).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
-    return _with_labels(docs, F.broadcast(picked), id_col, text_col)
+    """The same of at most ``most`` documents with a label of 0 or 1, picked and
+    ordered by a hash of their identifier."""
+    picked = known_labels(labels, label, usable, id_col).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
+    return with_labels(docs, F.broadcast(picked), id_col, text_col)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episodic.llm.arrow_text import SpanHasher, flat_text, row_blocks, word_spans
-from episodic.llm.quality import CLASSES, labelled, labelled_sample
+from episodic.llm.quality import CLASSES, known_labels, with_labels
 from episodic.llm.storage import saved
 
 #: Labelled documents of either kind that the weights are fitted on at most.
@@ -277,6 +277,15 @@ class Tagger:
         return scores, pa.ListArray.from_arrays(pa.array(np.searchsorted(toxic, first).astype(np.int32)), spans)
 
 
+def _learnable(docs: DataFrame, labels: DataFrame, label: str, usable: Column, id_col: str, text_col: str) -> DataFrame:
+    """(labelled_id, label) of one document of each labelled text, so that a text
+    with many copies is learned from once.  Only digests are shuffled, no texts."""
+    known = saved(known_labels(labels, label, usable, id_col), "known-labels")
+    digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("digest")
+    rows = docs.select(F.col(id_col).alias("doc_id"), digest).join(known, F.col("doc_id") == F.col("labelled_id"))
+    return saved(rows.groupBy("digest").agg(F.min("doc_id").alias("labelled_id"), F.max("label").alias("label")).drop("digest"), "learnable")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
     """One row per document: doc_id, score (0 to 1) and spans, the toxic words
     as array<struct<start, length>> in bytes.  ``usable`` tells which rows of
@@ -290,12 +299,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, label: s
             found = train(rows["text"].combine_chunks(), rows["label"].to_numpy(), marks)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)])], names=["model"])
 
-    # A text that occurs many times is learned from once.
-    distinct = lambda rows: rows.groupBy("text").agg(F.max("label").alias("label"))
-    marks = toxic_forms(*[distinct(labelled(docs, labels, label, rows, id_col, text_col)) for rows in (usable, usable & (F.col(label) == 1))])
-    either = [labelled_sample(docs, labels, label, usable & (F.col(label) == kind), SAMPLE, id_col, text_col) for kind in (0, 1)]
+    known = _learnable(docs, labels, label, usable, id_col, text_col)
+    # Of known size, such tables are broadcast while they are small, and the texts stay where they are.
+    toxic = saved(known.filter("label = 1"), "learnable-toxic")
+    marks = toxic_forms(*[with_labels(docs, chosen, id_col, text_col).select("text", "label") for chosen in (known, toxic)])
+    picked = [known.filter(F.col("label") == kind).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(SAMPLE) for kind in (0, 1)]
+    sample = with_labels(docs, F.broadcast(picked[0].union(picked[1])), id_col, text_col).select("text", "label")
     # One bounded sample, one task.
-    learned = distinct(either[0].union(either[1])).repartitionByRange(1, "text").sortWithinPartitions("text").mapInArrow(fit, "model binary").first()
+    learned = sample.repartitionByRange(1, "text").sortWithinPartitions("text").mapInArrow(fit, "model binary").first()
     model = docs.sparkSession.sparkContext.broadcast(bytes(learned.model) if learned else pickle.dumps(None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
