@@ -11,8 +11,8 @@ Labels exist for whole documents only, so the training words are labelled first:
 a word form counts as toxic if nearly all documents with it are toxic, which is
 hardly ever chance given how many forms there are, and if it stands in many
 different contexts.  The last condition keeps out words of passages that are merely
-copied a lot.  Forms are counted over all labelled documents, so rare words and
-languages count too.
+copied a lot.  Forms are counted over ``COUNTED`` labelled documents of either kind,
+enough for rare words and languages; fewer are all counted.
 
 The weights are fitted on a bounded sample of labelled documents in one task.  A
 toxic form that the sample lacks has the shared weight.  The model has the size of
@@ -37,6 +37,8 @@ from episodic.llm.arrow_text import SpanHasher, flat_text, row_blocks, word_span
 from episodic.llm.quality import CLASSES, known_labels, with_labels
 from episodic.llm.storage import saved
 
+#: Labelled documents of either kind whose word forms are counted, about, if there are more.
+COUNTED = 20_000
 #: Labelled documents of either kind that the weights are fitted on at most.
 SAMPLE = 1500
 #: A word's evidence: its first bytes, so many of them; the last is the whole word.
@@ -278,12 +280,16 @@ class Tagger:
 
 
 def _learnable(docs: DataFrame, labels: DataFrame, label: str, usable: Column, id_col: str, text_col: str) -> DataFrame:
-    """(labelled_id, label) of one document of each labelled text, so that a text
-    with many copies is learned from once.  Only digests are shuffled, no texts."""
+    """(labelled_id, label) of about ``COUNTED`` documents of either kind at most, by
+    a hash of their identifier.  Of a text with many copies one document counts.
+    Only digests are shuffled, no texts."""
     known = saved(known_labels(labels, label, usable, id_col), "known-labels")
     digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("digest")
     rows = docs.select(F.col(id_col).alias("doc_id"), digest).join(known, F.col("doc_id") == F.col("labelled_id"))
-    return saved(rows.groupBy("digest").agg(F.min("doc_id").alias("labelled_id"), F.max("label").alias("label")).drop("digest"), "learnable")
+    once = saved(rows.groupBy("digest").agg(F.min("doc_id").alias("labelled_id"), F.max("label").alias("label")).drop("digest"), "labelled-texts")
+    found = {r.label: r["count"] for r in once.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, min(1.0, COUNTED / found.get(1, 1))).otherwise(min(1.0, COUNTED / found.get(0, 1)))
+    return saved(once.filter(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 20)) < share * (1 << 20)), "learnable")
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
@@ -300,9 +306,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, label: s
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)])], names=["model"])
 
     known = _learnable(docs, labels, label, usable, id_col, text_col)
-    # Of known size, such tables are broadcast while they are small, and the texts stay where they are.
-    toxic = saved(known.filter("label = 1"), "learnable-toxic")
-    marks = toxic_forms(*[with_labels(docs, chosen, id_col, text_col).select("text", "label") for chosen in (known, toxic)])
+    marks = toxic_forms(*[with_labels(docs, F.broadcast(chosen), id_col, text_col).select("text", "label") for chosen in (known, known.filter("label = 1"))])
     picked = [known.filter(F.col("label") == kind).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(SAMPLE) for kind in (0, 1)]
     sample = with_labels(docs, F.broadcast(picked[0].union(picked[1])), id_col, text_col).select("text", "label")
     # One bounded sample, one task.
