@@ -19,6 +19,9 @@ from episodic.functions.fields import flag_text, integer_text, number_text, vali
 
 MALFORMED, NO_VIN, BAD_TS = "malformed", "no_vin", "bad_ts"
 
+#: Key of the object that is read after each line's own, to see that the line ended.
+END = "#end"
+
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "true",
@@ -51,14 +54,16 @@ def parse_telemetry(
     Columns named in ``keep`` are carried through unchanged.  Times from
     ``ts_below`` on are rejected.
     """
-    # Read as the only element of an array, a line with anything before or after
-    # its object does not pass.
-    objects = F.from_json(F.concat(F.lit("["), _without_quoted_flags(F.col("value"), alarms), F.lit("]")), T.ArrayType(_text_schema(alarms)), JSON_OPTIONS)
+    # Read as the first of two elements of an array, the second being an end marker,
+    # a line with anything before or after its object does not pass.
+    text = F.concat(F.lit("["), _without_quoted_flags(F.col("value"), alarms), F.lit(f',{{"{END}":"1"}}]'))
+    objects = F.from_json(text, T.ArrayType(_text_schema(alarms).add(END, "string")), JSON_OPTIONS)
     # Emitted through a generator so that the optimizer cannot copy the
     # (costly) JSON parse into every expression that reads a field of it.
     parsed = lines.select(*keep, F.inline(F.array(F.struct(objects.alias("objects")))))
     parsed = parsed.withColumn("j", F.get("objects", F.lit(0)))
-    malformed = F.col("j").isNull() | (F.size("objects") != 1)
+    ended = (F.size("objects") == 2) & F.get("objects", F.lit(1)).getField(END).isNotNull()
+    malformed = F.col("j").isNull() | ~F.coalesce(ended, F.lit(False))
 
     def field(expr: Column) -> Column:
         return F.when(~malformed, expr)

@@ -115,29 +115,22 @@ def repeated_closes(tl: Timeline, keep_pos: bool = False, join_ms: int = REPEAT_
     return _rows(pairs, tl.alarms, F.col("end_ms"), CLOSED, F.col("r_ts"), keep_pos)
 
 
-def update_log(tl: Timeline, policy: str = "any_alarm", as_of_ms: int | None = None, keep_pos: bool = False) -> DataFrame:
-    """The whole update log under ``policy``: opens, closes and time-outs.
-
-    Each episode yields its rows in one pass (an array of updates, unnested);
-    only the stale re-reports of ``repeat`` need a second branch.
-    """
-    if policy not in POLICIES:
-        raise ValueError(f"policy must be one of {POLICIES}")
-    e = episodes_with_spans(tl, as_of_ms)
-    close = F.col("close_any") if policy == "any_alarm" else F.col("next_own")
+def reported(e: DataFrame, alarms: tuple[str, ...], close: Column, is_new: Column | None = None, keep_pos: bool = False) -> DataFrame:
+    """The updates of each episode of :func:`episodes_with_spans` that closes at
+    ``close``.  Only those that are new, by default all, are reported as opened."""
 
     def item(end: Column, status: int, emit: Column) -> Column:
         return F.struct(end.alias("end_ms"), F.lit(status).alias("status"), emit.alias("emit_ms"))
 
     items = F.array(
-        item(F.col("start_ms"), OPENED, F.col("start_ms")),
+        F.when(F.lit(True) if is_new is None else is_new, item(F.col("start_ms"), OPENED, F.col("start_ms"))),
         F.when(close.isNotNull(), item(F.col("end_ms"), CLOSED, close)),
         F.when(close.isNull() & F.col("expired"), item(F.col("end_ms"), TIMED_OUT, F.col("expires_ms"))),
     )
     rows = e.select("vin", "pos", "start_ms", "start_mileage", F.inline(F.filter(items, lambda x: x.isNotNull())))
-    out = rows.select(
+    return rows.select(
         "vin",
-        alarm_name(tl.alarms, F.col("pos")).alias("alarm"),
+        alarm_name(alarms, F.col("pos")).alias("alarm"),
         "start_ms",
         "end_ms",
         "status",
@@ -146,6 +139,19 @@ def update_log(tl: Timeline, policy: str = "any_alarm", as_of_ms: int | None = N
         F.col("emit_ms").cast("bigint").alias("emit_ms"),
         *(["pos"] if keep_pos else []),
     )
+
+
+def update_log(tl: Timeline, policy: str = "any_alarm", as_of_ms: int | None = None, keep_pos: bool = False) -> DataFrame:
+    """The whole update log under ``policy``: opens, closes and time-outs.
+
+    Each episode yields its rows in one pass (an array of updates, unnested);
+    only the stale re-reports of ``repeat`` need a second branch.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
+    e = episodes_with_spans(tl, as_of_ms)
+    close = F.col("close_any") if policy == "any_alarm" else F.col("next_own")
+    out = reported(e, tl.alarms, close, keep_pos=keep_pos)
     if policy == "repeat":
         out = out.unionByName(repeated_closes(tl, keep_pos))
     return out

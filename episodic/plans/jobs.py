@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.functions.catalog import ALARMS, BUCKET_MS, GAP_MS, IDLE_MS, LEGACY_ALARMS
-from episodic.operators import parse
+from episodic.operators import parse, steps
 from episodic.operators.timeline import Timeline, build_timeline, keep
 from episodic.operators.updates import UPDATE_COLUMNS, update_log
 from episodic.sources.tables import write_table
+from episodic.sources.versions import list_folders, parts
 
 
 def lines_timeline(
@@ -89,6 +91,27 @@ def run_alarm_updates(
     return lines.sparkSession.read.parquet(updates_path)
 
 
+def land_by_day(lines: DataFrame, folder: str, alarms: Sequence[str] = ALARMS) -> list[str]:
+    """Parse ``lines`` once into the new ``folder``: the quarantine, and alarm readings
+    by UTC day of event time.  Returns the days in order."""
+    readings, rejected = parsed_once(lines, alarms)
+    write_table(rejected, os.path.join(folder, "quarantine"))
+    # A busy day fills several tasks, and a task writes few days.
+    dated = readings.withColumn("day", F.date_format(F.timestamp_millis("ts"), "yyyyMMdd")).repartitionByRange("day", "ts")
+    dated.write.partitionBy("day").parquet(os.path.join(folder, "readings"))
+    return sorted((name[4:] for name in list_folders(lines.sparkSession, os.path.join(folder, "readings")) if name[4:].isdigit()), key=int)
+
+
+def add_day(spark: SparkSession, folder: str, day: str, alarms: Sequence[str] = ALARMS, gap_ms: int = GAP_MS, idle_ms: int = IDLE_MS) -> bool:
+    """Append one day's updates to the log in ``folder``.  A finished day is skipped;
+    returns whether there was anything to do."""
+    step = steps.step_name(int(day))
+    if step in parts(spark, os.path.join(folder, "open")):
+        return False
+    readings = spark.read.schema(steps.READING).parquet(os.path.join(folder, "readings", f"day={day}"))
+    return steps.add_step(readings, folder, step, readings.agg(F.max("ts")).first()[0], alarms=alarms, gap_ms=gap_ms, idle_ms=idle_ms)
+
+
 def rejected_lines(lines: DataFrame, alarms: Sequence[str] = ALARMS) -> DataFrame:
     """Lines that cannot become a keyed, time-valid reading, unchanged, with
     the reason."""

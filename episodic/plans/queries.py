@@ -21,7 +21,7 @@ from episodic.functions.catalog import (
     PRODUCTION_GAP_MS,
     catalog_names,
 )
-from episodic.operators import context, devices, diag, parse, quality, recurrence, reports
+from episodic.operators import context, devices, diag, parse, quality, recurrence, reports, steps
 from episodic.operators import updates as U
 from episodic.operators.timeline import Timeline, span_table
 from episodic.plans import jobs
@@ -229,6 +229,16 @@ def alarm_updates_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.update_log(_timeline(spark, tables_dir), "any_alarm", as_of_ms=MAX_TS_EXCLUSIVE + IDLE_MS)
 
 
+def alarm_updates_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run per UTC day of event time, over that day's readings and the episodes
+    that the run before left open; the last day runs twice, to no effect."""
+    out, alarms = fresh_folder(spark, "daily-log"), _alarms(spark, tables_dir)
+    days = jobs.land_by_day(_lines(spark, tables_dir), out, alarms)
+    for day in [*days, *days[-1:]]:
+        jobs.add_day(spark, out, day, alarms)
+    return steps.read_log(spark, out).drop("step")
+
+
 def alarm_updates_three_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.update_log(_timeline(spark, tables_dir, alarms=LEGACY_ALARMS))
 

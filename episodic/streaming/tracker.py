@@ -193,7 +193,7 @@ def make_state_function(n_alarms: int, gap_ms: int, idle_ms: int, policy: str =
             else:
                 state.update(st.dump())
                 if clock == "event":
-                    state.setTimeoutTimestamp(st.span_last + idle_ms)
+                    state.setTimeoutTimestamp(st.span_last + idle_ms - 1)  # the watermark is 1 ms behind the clock
                 else:
                     state.setTimeoutDuration(idle_ms)
         if out:

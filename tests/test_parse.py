@@ -77,3 +77,16 @@ def test_every_line_gets_one_row(spark, data_dir):
     p = parse.parse_telemetry(lines)
     assert p.count() == lines.count()
     assert p.select("line_id").distinct().count() == lines.count()
+
+
+@pytest.mark.parametrize("text", ['{"vin":"a","ts":1}]', '{"vin":"a","ts":1}] trailing', '{"vin":"a","ts":1}],[{"vin":"b"}', '{"vin":"a","ts":1},{"vin":"b"}', '{"vin":"a","ts":1', '{"vin":"a"} x', ""])
+def test_more_or_less_than_one_object_is_malformed(spark, text):
+    row = parse.parse_telemetry(spark.createDataFrame([(1, text)], "line_id long, value string")).first()
+    assert row.reject_reason == "malformed" and row.vin is None
+
+
+def test_keyed_and_timely_readings(spark):
+    lines = ['{"vin":"a","ts":1780000000000}', '{"vin":"","ts":5}', '{"ts":1780000000000}', '{"vin":"b","ts":956678797000}', '{"vin":"c","ts":956678797001}', "ok"]
+    parsed = parse.parse_telemetry(spark.createDataFrame(list(enumerate(lines)), "line_id long, value string"))
+    assert {r.line_id for r in parse.filter_keyed_readings(parsed).collect()} == {0, 1, 3, 4}
+    assert {r.line_id for r in parse.filter_valid_time(parsed).collect()} == {0, 2, 4}
