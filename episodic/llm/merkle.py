@@ -79,13 +79,13 @@ def _hash(*digests: bytes) -> bytes:
     return hashlib.sha256("".join(d.hex() for d in digests).encode()).digest()
 
 
-def _stretch(rows: pa.Table) -> pa.Table:
-    """One stretch of neighbours with the hashes beside their way up, and, as a
+def _stretch(rows: pa.Table, levels: int) -> pa.Table:
+    """One stretch of neighbours, so many ``levels`` high, with the hashes beside their way up, and, as a
     further row, what they fold into."""
     rows = rows.sort_by("place")
     size, level = rows["size"][0].as_py(), rows["digest"].to_pylist()
     beside: list[list] = [[] for _ in level]
-    for height in range(LEVELS):
+    for height in range(levels):
         if size <= 1:
             break
         for i, ways in enumerate(beside):
@@ -96,7 +96,7 @@ def _stretch(rows: pa.Table) -> pa.Table:
     above = rows.slice(0, 1)
     out = {name: pa.chunked_array([*rows[name].chunks, *above[name].chunks]) for name in rows.column_names}
     out["digest"] = pa.array([*rows["digest"].to_pylist(), level[0]], pa.binary())
-    out["place"] = pa.array([*rows["place"].to_pylist(), above["place"][0].as_py() >> LEVELS], pa.int64())
+    out["place"] = pa.array([*rows["place"].to_pylist(), above["place"][0].as_py() >> levels], pa.int64())
     out["size"] = pa.array([*rows["size"].to_pylist(), size], pa.int64())
     out["beside"] = pa.array([*beside, None], pa.list_(pa.binary()))
     return pa.table(out)
@@ -105,13 +105,13 @@ def _stretch(rows: pa.Table) -> pa.Table:
 def _levels(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Stored nodes of all trees, lowest first, and (tree, digest) of the roots.
     ``leaves``: name, tree, place, size, digest and further columns."""
-    nodes, roots, step = [], [], 0
+    nodes, roots, step, levels = [], [], 0, LEVELS
     while True:
         schema = T.StructType(list(leaves.schema.fields)).add("beside", T.ArrayType(T.BinaryType()))
-        built = saved(leaves.groupBy("tree", F.shiftright("place", LEVELS)).applyInArrow(_stretch, schema), "tree-nodes")
+        built = saved(leaves.groupBy("tree", F.shiftright("place", levels)).applyInArrow(lambda rows: _stretch(rows, levels), schema), "tree-nodes")
         root = F.concat(F.lit("root of "), F.col("tree"))
-        above = F.concat_ws("/", F.lit(str(step + 1)), F.shiftright("place", LEVELS).cast("string"), "tree")
-        nodes.append(built.filter("beside is not null").withColumn("parent", F.when(F.col("size") <= 1 << LEVELS, root).otherwise(above)))
+        above = F.concat_ws("/", F.lit(str(step + 1)), F.shiftright("place", levels).cast("string"), "tree")
+        nodes.append(built.filter("beside is not null").withColumn("parent", F.when(F.col("size") <= 1 << levels, root).otherwise(above)))
         roots.append(built.filter("beside is null and size = 1").select("tree", "digest"))
         step += 1
         name = F.concat_ws("/", F.lit(str(step)), F.col("place").cast("string"), "tree").alias("name")
