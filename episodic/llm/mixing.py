@@ -68,9 +68,11 @@ def mix(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    epoch_col: str | None = "epoch",
 ) -> DataFrame:
-    """``docs`` mixed to ``portion`` times their tokens: all their columns, and
-    ``epoch`` (from 0), one row for each time that a document is read."""
+    """``docs`` mixed to ``portion`` times their tokens, one row for each time that a
+    document is read: all their columns, and the number of the time (from 0) as
+    ``epoch_col``, in place of any column of that name; with None, it is left out."""
     names = [f"level{i}" for i in range(len(levels))]
     group = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for c, n in zip(levels.values(), names, strict=True)]
     tokens = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")).cast("long")
@@ -109,5 +111,5 @@ def mix(
         .withColumn("times", times)
         .filter("times > 0")
         .select("row", F.explode(F.expr("sequence(0, times - 1)")).alias("epoch"))
-        .select("row.*", "epoch")
+        .select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != epoch_col], *([F.col("epoch").alias(epoch_col)] if epoch_col else []))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced.  The key comes from
-    SURROGATE_KEY; without it, surrogates are those of the empty key."""
-    return surrogates.replace_personal_data(table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_KEY", ""))
+    SURROGATE_KEY; without it, a random one is used once, so that nobody can
+    trace the surrogates back."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
+    return surrogates.replace_personal_data(table(spark, tables_dir, "documents"), key)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,21 @@ ALPHABETS = [
     "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
-_PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
+
+
+def _other_letters() -> list[str]:
+    """All other letters of these scripts, by script and case.  Small letters without
+    a capital of their own, such as the German sharp s, are exchanged among themselves."""
+    known, found = set("".join(ALPHABETS)), {}
+    for first, end in ((0xC0, 0x250), (0x370, 0x400), (0x400, 0x530)):
+        for c in map(chr, range(first, end)):
+            if c.isalpha() and c not in known:
+                kind = (first, c.isupper()) if c.swapcase().swapcase() == c and len(c.swapcase()) == 1 and c.swapcase() != c else "no capital"
+                found[kind] = found.get(kind, "") + c
+    return list(found.values())
+
+
+_PLACE = {c: (a, i) for a in [*ALPHABETS, *_other_letters()] for i, c in enumerate(a)}
 _HEX = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")}
 
 _TITLE = rf"(?:{'|'.join(TITLES)})\b"

@@ -90,3 +90,10 @@ def test_mixture_meets_its_budget(spark, rows, portion, epochs):
 
 def test_mixture_of_an_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA), {"lang": F.col("lang")}, 0.5).count() == 0
+
+
+def test_mixing_keeps_or_replaces_a_column_named_epoch(spark):
+    docs = spark.createDataFrame([(i, "a b c", "en", "jurassic") for i in range(20)], "doc_id long, text string, lang string, epoch string")
+    mix = lambda **kw: mixing.mix(docs, {"lang": F.col("lang")}, 1.0, seed=1, **kw)
+    assert {r.epoch for r in mix(epoch_col=None).collect()} == {"jurassic"}
+    assert {r.epoch for r in mix().collect()} == {0}
