@@ -2,7 +2,10 @@
 
 Each stage reads what the stage before it kept and is written as a table, so a
 failed run costs one stage.  All stages but the last return documents with their
-own columns.
+own columns, whatever these are.
+
+In every stage a null text counts as empty and an empty table stays empty.  Repeated
+rows are copies, of which one stays.
 """
 
 from __future__ import annotations
@@ -34,8 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Nine tenths of the tokens, with languages by weight and sources alike, so
     the largest source makes room first; no document is read twice."""
-    mixed = mixing.mix(docs, {"lang": F.col("lang"), "source": F.col("source")}, 0.9, {("en",): 3.0}, seed=1)
-    return mixed.drop("epoch")
+    return mixing.mix(docs, {"lang": F.col("lang"), "source": F.col("source")}, 0.9, {("en",): 3.0}, seed=1, epoch_col=None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
