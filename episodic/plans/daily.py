@@ -2,8 +2,11 @@
 
 Lines may arrive days after their event time.  A late firing can add an episode,
 extend one, or join several.  An episode is an interval without quiet times
-beyond the gap, so merging the day's intervals with the table's gives what all
-lines together would: earlier lines are never read again.
+beyond the gap, so merging the day's firings with the episodes near them gives what
+all lines together would: earlier lines are never read again.
+
+The table is cut by the UTC day on which episodes start.  A run reads and rewrites the
+days that have episodes near its firings, and leaves all others as they are.
 """
 
 from __future__ import annotations
@@ -17,30 +20,22 @@ from pyspark.sql import functions as F
 from episodic.functions.catalog import ALARMS, BUCKET_MS, GAP_MS
 from episodic.operators.timeline import alarm_name
 from episodic.plans.jobs import parsed_once
-from episodic.sources import versions
+from episodic.sources import ranges, versions
 
+DAY_MS = 86_400_000
 KEY = ("vin", "alarm")
+EPISODE = "vin string, alarm string, start_ms long, end_ms long, start_mileage double, changed_on date"
 
 
-def merge_intervals(intervals: DataFrame, gap_ms: int, part: Sequence[str] = KEY) -> DataFrame:
-    """Join intervals (``start_ms, end_ms, start_mileage, changed_on``) that lie at
-    most ``gap_ms`` apart.  The least mileage at the common start counts.
-    ``changed_on`` survives where an interval comes out as it went in."""
-    order = Window.partitionBy(*part).orderBy("start_ms")
-    reached = F.max("end_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = reached.isNull() | (F.col("start_ms") - reached > gap_ms)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _joined(intervals: DataFrame, part: Sequence[str]) -> DataFrame:
+    """One interval for all that share ``part`` and ``start``.  The least mileage at
+    the start counts.  ``changed_on`` survives where one comes out as it went in."""
     first = F.col("start_ms") == F.col("start")
     known = F.when(first & F.col("changed_on").isNotNull(), F.struct("changed_on", "end_ms", "start_mileage"))
-    merged = (
-        intervals.withColumn("begins", begins)
-        .withColumn("start", F.max(F.when(F.col("begins"), F.col("start_ms"))).over(so_far))
-        .groupBy(*part, "start")
-        .agg(
-            F.max("end_ms").alias("end_ms"),
-            F.min(F.when(first, F.col("start_mileage"))).alias("start_mileage"),
-            F.max(known).alias("known"),
-        )
+    merged = intervals.groupBy(*part, "start").agg(
+        F.max("end_ms").alias("end_ms"),
+        F.min(F.when(first, F.col("start_mileage"))).alias("start_mileage"),
+        F.max(known).alias("known"),
     )
     same = (F.col("known.end_ms") == F.col("end_ms")) & F.col("known.start_mileage").eqNullSafe(F.col("start_mileage"))
     return merged.select(
@@ -48,17 +43,50 @@ def merge_intervals(intervals: DataFrame, gap_ms: int, part: Sequence[str] = KEY
     )
 
 
+def merge_intervals(intervals: DataFrame, gap_ms: int, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Join intervals of one vehicle and alarm that lie at most ``gap_ms`` apart.
+
+    Intervals are merged among those that start in the same time bucket, so a busy
+    vehicle fills many tasks.  A merged one then belongs to an earlier bucket's if
+    that reaches up to it; for this, a vehicle needs one row a bucket in one task."""
+    part = (*KEY, "bucket")
+    order = Window.partitionBy(*part).orderBy("start_ms")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.max("end_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reached.isNull() | (F.col("start_ms") - reached > gap_ms)
+    local = _joined(
+        intervals.withColumn("bucket", F.floor(F.col("start_ms") / bucket_ms))
+        .withColumn("begins", begins)
+        .withColumn("start", F.max(F.when(F.col("begins"), F.col("start_ms"))).over(so_far)),
+        part,
+    )
+    # How far earlier buckets reach, and the start of the interval that does.  Only a
+    # bucket's last interval can be that one.
+    earlier = Window.partitionBy(*KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("reach").isNull() | (F.col("last_ms") - F.col("reach") > gap_ms)
+    edges = (
+        local.groupBy(*part)
+        .agg(F.max("start_ms").alias("last_ms"), F.max("end_ms").alias("top"))
+        .withColumn("reach", F.max("top").over(earlier))
+        .withColumn("open_ms", F.max(F.when(apart, F.col("last_ms"))).over(earlier))
+        .select(*part, "reach", "open_ms")
+    )
+    goes_on = F.col("start_ms") - F.col("reach") <= gap_ms
+    return _joined(local.join(edges, list(part)).withColumn("start", F.when(goes_on, F.col("open_ms")).otherwise(F.col("start_ms"))), KEY)
+
+
 def add_arrivals(lines: DataFrame, folder: str, day: str, alarms: Sequence[str] = ALARMS, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS) -> bool:
     """Correct the episode table in ``folder`` by the lines that arrived on ``day``
     (ISO date) and quarantine those that cannot be used.  A finished day is
     skipped; returns whether there was anything to do."""
-    spark = lines.sparkSession
-    table, quarantine = os.path.join(folder, "episodes"), os.path.join(folder, "quarantine")
-    if day in versions.labels(spark, table):
+    spark, table = lines.sparkSession, os.path.join(folder, "episodes")
+    if day in ranges.finished(spark, table):
         return False
     readings, rejected = parsed_once(lines, alarms)
-    if day not in versions.labels(spark, quarantine):
-        versions.write_next(rejected, quarantine, day)
+    versions.write_part(rejected, os.path.join(folder, "quarantine"), day)
+    # One short row for each day of event time.
+    spans = readings.groupBy(F.floor(F.col("ts") / DAY_MS)).agg(F.min("ts").alias("low"), F.max("ts").alias("high")).collect()
+    touched = ranges.near(ranges.manifest(spark, table), [(s.low, s.high) for s in spans], gap_ms)
     bits = F.expr(f"filter(sequence(0, {len(alarms) - 1}), i -> ((mask >> i) & 1) = 1)")
     firings = (
         readings.select("vin", "ts", "veh_odo", F.explode(bits).alias("pos"))
@@ -67,32 +95,29 @@ def add_arrivals(lines: DataFrame, folder: str, day: str, alarms: Sequence[str]
         .select(
             "vin",
             alarm_name(alarms, F.col("pos")).alias("alarm"),
-            F.floor(F.col("ts") / bucket_ms).alias("bucket"),
             F.col("ts").alias("start_ms"),
             F.col("ts").alias("end_ms"),
             "start_mileage",
             F.lit(None).cast("date").alias("changed_on"),
         )
     )
-    # Within time buckets first, so that a vehicle with very many firings is split.
-    arrived = merge_intervals(firings, gap_ms, (*KEY, "bucket")).drop("bucket")
-    before = versions.newest(spark, table)
-    both = arrived if before is None else before.unionByName(arrived)
-    today = F.coalesce("changed_on", F.lit(day).cast("date"))
-    versions.write_next(merge_intervals(both, gap_ms).withColumn("changed_on", today), table, day)
+    merged = merge_intervals(ranges.read(spark, table, touched, EPISODE).unionByName(firings), gap_ms, bucket_ms)
+    merged = merged.withColumn("changed_on", F.coalesce("changed_on", F.lit(day).cast("date")))
+    ranges.replace(merged, table, day, touched, F.floor(F.col("start_ms") / DAY_MS), "start_ms", "end_ms")
     return True
 
 
 def episode_table(spark: SparkSession, folder: str) -> DataFrame | None:
     """The table's episodes after the last finished day, each with the day that
     gave it its present form."""
-    table = versions.newest(spark, os.path.join(folder, "episodes"))
-    if table is None:
+    table = os.path.join(folder, "episodes")
+    if not ranges.finished(spark, table):
         return None
+    episodes = ranges.read(spark, table, ranges.manifest(spark, table), EPISODE)
     duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
-    return table.select("vin", "alarm", "start_ms", "end_ms", "start_mileage", duration, "changed_on")
+    return episodes.select("vin", "alarm", "start_ms", "end_ms", "start_mileage", duration, "changed_on")
 
 
 def rejected_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines of all days."""
-    return spark.read.parquet(os.path.join(folder, "quarantine")).drop("v")
+    return versions.read_parts(spark, os.path.join(folder, "quarantine"))

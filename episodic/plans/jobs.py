@@ -13,7 +13,7 @@ from episodic.operators import parse, steps
 from episodic.operators.timeline import Timeline, build_timeline, keep
 from episodic.operators.updates import UPDATE_COLUMNS, update_log
 from episodic.sources.tables import write_table
-from episodic.sources.versions import list_folders, parts
+from episodic.sources.versions import list_folders, newest, parts, write_next
 
 
 def lines_timeline(
@@ -128,13 +128,14 @@ def typed_readings(lines: DataFrame, alarms: Sequence[str] = ALARMS, flags: Sequ
 
 
 def telemetry_ingest(lines: DataFrame, folder: str, alarms: Sequence[str] = ALARMS) -> tuple[DataFrame, DataFrame]:
-    """Batch ingest in one pass: every line lands in exactly one of two tables in
-    the new ``folder``, typed readings (all catalog flags) in ``rejected=false``
-    and the quarantine in ``rejected=true``.  Returns both."""
+    """Batch ingest in one pass: every line lands in exactly one of two tables, typed
+    readings (all catalog flags) and the quarantine.  Both become the next version of
+    the table in ``folder``, so a rerun replaces what the run before wrote, and a
+    failed run changes nothing.  Returns both."""
     rejected = F.col("reject_reason").isNotNull()
     p = parse.parse_telemetry(lines, alarms, keep=line_columns(lines))
     p = p.withColumn("value", F.when(rejected, F.col("value"))).withColumn("rejected", rejected)
-    p.write.partitionBy("rejected").parquet(folder)
-    landed = lines.sparkSession.read.schema(p.schema).parquet(folder)
+    write_next(p, folder, by=["rejected"])
+    landed = newest(lines.sparkSession, folder, p.schema)
     readings = landed.where(~F.col("rejected")).drop("value", "reject_reason", "rejected")
     return readings, landed.where("rejected").select(*line_columns(lines), "reject_reason")
