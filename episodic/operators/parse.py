@@ -61,21 +61,28 @@ def parse_telemetry(
     # Emitted through a generator so that the optimizer cannot copy the
     # (costly) JSON parse into every expression that reads a field of it.
     parsed = lines.select(*keep, F.inline(F.array(F.struct(objects.alias("objects")))))
+    parsed = parsed.withColumn("j", F.get("objects", F.lit(0)))
     ended = (F.size("objects") == 2) & F.get("objects", F.lit(1)).getField(END).isNotNull()
-    # Null for a malformed line, and with it all fields.
-    parsed = parsed.select(*keep, F.when(ended, F.get("objects", F.lit(0))).alias("j"))
-    vin, ts = F.col("j.vin"), integer_text(F.col("j.ts"))
-    return parsed.select(
+    malformed = F.col("j").isNull() | ~F.coalesce(ended, F.lit(False))
+    sound = ~malformed
+
+    def field(expr: Column) -> Column:
+        return F.when(sound, expr)
+
+    vin = field(F.col("j.vin"))
+    ts = field(integer_text(F.col("j.ts")))
+    out = parsed.select(
         *keep,
         vin.alias("vin"),
         ts.alias("ts"),
-        number_text(F.col("j.veh_odo")).alias("veh_odo"),
-        *[flag_text(f"j.`{a}`").alias(a) for a in alarms],
-        F.when(F.col("j").isNull(), F.lit(MALFORMED))
+        field(number_text(F.col("j.veh_odo"))).alias("veh_odo"),
+        *[field(flag_text(f"j.`{a}`")).alias(a) for a in alarms],
+        F.when(malformed, F.lit(MALFORMED))
         .when(vin.isNull(), F.lit(NO_VIN))
         .when(~valid_time(ts) | (ts >= ts_below), F.lit(BAD_TS))
         .alias("reject_reason"),
     )
+    return out
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
