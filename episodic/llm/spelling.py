@@ -77,10 +77,12 @@ def near_words(words: DataFrame) -> DataFrame:
     def signed(name: str, length: Column, left_out: int) -> DataFrame:
         return words.select(F.col("word").alias(name), F.explode(_signatures(length, left_out)).alias("signature"))
 
+    # A word's many signatures are not in Spark's estimate of their size: without the
+    # hint, all of them could be collected and broadcast.
     length = F.col("length")
     confirmed = F.levenshtein("a", "b", 1) == 1
-    replaced = signed("a", length, 2).join(signed("b", length, 2), "signature").filter((F.col("a") < F.col("b")) & confirmed)
-    inserted = signed("a", length, 1).join(signed("b", length - 1, 1), "signature").filter(confirmed)
+    replaced = signed("a", length, 2).hint("merge").join(signed("b", length, 2), "signature").filter((F.col("a") < F.col("b")) & confirmed)
+    inserted = signed("a", length, 1).hint("merge").join(signed("b", length - 1, 1), "signature").filter(confirmed)
     return replaced.union(inserted).select("a", "b").distinct()
 
 

@@ -127,3 +127,9 @@ def test_variants_against_all_pairs(spark):
 
 def test_variants_of_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_signatures_are_never_broadcast(spark):
+    words = spark.createDataFrame([("letter",), ("lettre",)], "word string")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
