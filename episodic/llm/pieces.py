@@ -20,9 +20,12 @@ become one token for each UTF-8 byte.
 from __future__ import annotations
 
 import heapq
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +71,8 @@ class Vocabulary:
             inside[raw[:-1], raw[1:]] = True
         inside[:, 0x80:0xC0] = True  # never cut inside a character
         self.inside = inside.ravel()
+        #: Where a text can be cut before a word, for the library to see it in parts.
+        self.word_gap = re.compile("|".join(f"(?<={c}) (?=[^ ])" for c in ascii_lowercase if not inside[ord(c), 32]) or "(?!)")
 
     def pretokens(self, column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all rows, and the number of each row's first one
@@ -138,6 +143,22 @@ class Vocabulary:
         begin = np.concatenate([[0], np.cumsum(sizes)])[:-1]
         return ids[np.repeat(begin[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])], ends[first]
 
+    def library_ids(self, text: str) -> list[int]:
+        """The library's ids of a text.  It needs hundreds of bytes for each
+        character, so a very long text is handed to it in parts."""
+        parts, begin = [], 0
+        while len(text) - begin > ENCODE_BLOCK and (gap := self.word_gap.search(text, begin + ENCODE_BLOCK // 2)):
+            parts.append(text[begin : gap.start()])
+            begin = gap.end()  # the library puts a space before each part
+        return list(chain.from_iterable(self.library.encode([*parts, text[begin:]], num_threads=1)))
+
+    def first_difference(self, column: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> int | None:
+        """Number of the first row whose ``ids`` are not the library's, if any."""
+        for row, text in enumerate(column.to_pylist()):
+            if array("i", self.library_ids(text[1:])).tobytes() != ids[bounds[row] : bounds[row + 1]].tobytes():
+                return row
+        return None
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Texts of rows of ids, without the space put before them."""
         texts = self.texts.take(pa.array(ids))
@@ -256,10 +277,10 @@ def _model(docs: DataFrame, model_file: str):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", checked: int = 1) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, ids (piece ids) and decoded (the text that
-    the ids give back).  In every block of text the first ``checked`` documents
-    are also encoded by the library, and a difference fails the job."""
+    the ids give back).  Every document is also encoded by the library, and a
+    difference fails the job."""
     model = _model(docs, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,11 +290,9 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
             for block in row_blocks(batch.column("text"), ENCODE_BLOCK):
                 ids, bounds = pieces.encode(block)
                 decoded = pieces.decode(ids, bounds)
-                for i in range(min(checked, len(block))):
-                    text = block[i].as_py()[1:]
-                    expected = pieces.library.encode(text) if len(text) < ENCODE_BLOCK else ids[bounds[i] : bounds[i + 1]].tolist()
-                    if ids[bounds[i] : bounds[i + 1]].tolist() != expected:
-                        raise ValueError(f"encoding differs from the library's for document {batch.column('doc_id')[start + i]}")
+                wrong = pieces.first_difference(block, ids, bounds)
+                if wrong is not None:
+                    raise ValueError(f"encoding differs from the library's for document {batch.column('doc_id')[start + wrong]}")
                 rows = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(block)), rows, decoded], names=["doc_id", "ids", "decoded"])
                 start += len(block)

@@ -118,6 +118,21 @@ def test_tokens_equal_the_library(spark, model_file):
     assert pieces.count_tokens(docs.filter("false"), model_file).count() == 0
 
 
+def test_every_text_is_compared_with_the_library(model_file, monkeypatch):
+    with open(model_file, "rb") as file:
+        vocabulary = pieces.Vocabulary(file.read())
+    texts = pa.array([" one two", "", " three four", " five"])
+    assert vocabulary.first_difference(texts, *vocabulary.encode(texts)) is None
+    ids, bounds = vocabulary.encode(texts)
+    ids = ids.copy()
+    ids[-1] += 1
+    assert vocabulary.first_difference(texts, ids, bounds) == 3
+    monkeypatch.setattr(pieces, "ENCODE_BLOCK", 50)
+    long = pa.array([" " + " ".join(["some", "words", "日本", "", "x"] * 40)])
+    assert vocabulary.first_difference(long, *vocabulary.encode(long)) is None
+    assert vocabulary.library_ids(long[0].as_py()[1:]) == vocabulary.library.encode(long[0].as_py()[1:])
+
+
 def test_surrogates_keep_format_distinctness_and_coreference(spark):
     texts = [
         "Write to jane.doe42@mail.example.com or call +1 (555) 010-9999.",
