@@ -2,8 +2,11 @@
 
 All lines are made up for the test."""
 
+import re
+
 import pytest
 
+from episodic.functions.catalog import ALARMS
 from episodic.operators import parse
 
 GOOD = '{"vin":"V1","ts":1547727950000,"veh_odo":12.5,"alm_common_temp_diff":1,"alm_common_temp_high":0}'
@@ -90,3 +93,10 @@ def test_keyed_and_timely_readings(spark):
     parsed = parse.parse_telemetry(spark.createDataFrame(list(enumerate(lines)), "line_id long, value string"))
     assert {r.line_id for r in parse.filter_keyed_readings(parsed).collect()} == {0, 1, 3, 4}
     assert {r.line_id for r in parse.filter_valid_time(parsed).collect()} == {0, 2, 4}
+
+
+def test_generated_code_is_short_enough_to_compile(spark, capsys):
+    parsed = parse.parse_telemetry(spark.createDataFrame([("{}",)], "value string"), ALARMS, keep=())
+    parsed.select("ts", parse.alarm_mask(ALARMS).alias("mask")).where("mask != 0").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM never compiles longer methods
