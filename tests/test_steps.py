@@ -78,3 +78,9 @@ def test_a_busy_vehicle_fills_many_tasks(spark):
 
     once, twice = largest_and_tasks(2000), largest_and_tasks(4000)
     assert max(twice) == max(once) and len(twice) > 1.8 * len(once)
+
+
+def test_streams_hold_alarm_readings_and_rejected_lines_only(spark):
+    lines = ['{"vin":"a","ts":1700000000000,"alm_common_brk":1}', '{"vin":"b","ts":1700000000000,"alm_common_brk":0}', "broken"]
+    held = episodes._parsed(spark.createDataFrame([(x,) for x in lines], "value string"), StreamSettings())
+    assert {r.value for r in held.collect()} == {lines[0], lines[2]}
