@@ -61,15 +61,15 @@ def line_columns(lines: DataFrame) -> tuple[str, ...]:
     return tuple(c for c in ("line_id", "gateway", "received_at", "value") if c in lines.columns)
 
 
-def parsed_once(lines: DataFrame, alarms: Sequence[str] = ALARMS) -> tuple[DataFrame, DataFrame]:
+def parsed_once(lines: DataFrame, alarms: Sequence[str] = ALARMS, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Alarm readings ``(vin, ts, veh_odo, mask)`` and rejected lines with their
-    reason, from a single pass over ``lines``."""
+    reason, from a single pass over ``lines``.  Both have the columns ``also`` too."""
     columns = line_columns(lines)
     rejected = F.col("reject_reason").isNotNull()
-    parsed = parse.parse_telemetry(lines, alarms, keep=columns).withColumn("mask", parse.alarm_mask(alarms))
+    parsed = parse.parse_telemetry(lines, alarms, keep=(*columns, *also)).withColumn("mask", parse.alarm_mask(alarms))
     text = [F.when(rejected, F.col(c)).alias(c) for c in columns]
-    both = keep(parsed.where(rejected | (F.col("mask") != 0)).select(*text, "reject_reason", "vin", "ts", "veh_odo", "mask"))
-    return both.where(~rejected).select("vin", "ts", "veh_odo", "mask"), both.where(rejected).select(*columns, "reject_reason")
+    both = keep(parsed.where(rejected | (F.col("mask") != 0)).select(*text, *also, "reject_reason", "vin", "ts", "veh_odo", "mask"))
+    return both.where(~rejected).select("vin", "ts", "veh_odo", "mask", *also), both.where(rejected).select(*columns, "reject_reason", *also)
 
 
 def run_alarm_updates(
