@@ -72,6 +72,15 @@ def parsed_once(lines: DataFrame, alarms: Sequence[str] = ALARMS, also: Sequence
     return both.where(~rejected).select("vin", "ts", "veh_odo", "mask", *also), both.where(rejected).select(*columns, "reject_reason", *also)
 
 
+def as_of_each_day(rows: DataFrame, group: Sequence[str], never: int) -> DataFrame:
+    """Each ``group`` of rows as it was after every day on which some of it ``arrived``.
+    Each state counts as a vehicle of its own: ``vin`` becomes a struct of it and the days
+    ``since`` which and ``until`` which, or ``never``, the state holds."""
+    days = rows.groupBy(*group).agg(F.array_sort(F.collect_set("arrived")).alias("days")).select(*group, "days", F.posexplode("days").alias("at", "since"))
+    days = days.select(*group, "since", F.coalesce(F.get("days", F.col("at") + 1), F.lit(never)).alias("until"))
+    return keep(rows.join(days, list(group)).where("arrived <= since").withColumn("vin", F.struct("vin", "since", "until")))
+
+
 def run_alarm_updates(
     lines: DataFrame,
     updates_path: str,

@@ -33,7 +33,7 @@ from episodic.functions.catalog import ALARMS, GAP_MS, IDLE_MS, MAX_TS_EXCLUSIVE
 from episodic.operators import steps
 from episodic.operators.timeline import build_timeline, keep
 from episodic.operators.updates import UPDATE_COLUMNS
-from episodic.plans.jobs import parsed_once
+from episodic.plans.jobs import as_of_each_day, parsed_once
 from episodic.sources import versions
 
 DAY_MS = 86_400_000
@@ -61,17 +61,12 @@ def _log_by_day(readings: DataFrame, before: DataFrame, clocks: Sequence[int], r
     """Updates with the days ``since`` which and ``until`` which they hold.  Days are numbered
     from 1, in column ``arrived`` of ``readings``, and 0 is all time before; ``clocks`` are the
     latest reading times after each, from 0 on."""
-    never = len(clocks)
     state = F.struct("pos", "start_ms", "start_mileage")
     opened = before.select("vin", F.col("end_ms").alias("ts"), F.lit(None).cast("double").alias("veh_odo"), F.expr("shiftleft(1L, pos)").alias("mask"), F.lit(0).alias("arrived"), state.alias("state"))
     rows = readings.select("vin", "ts", "veh_odo", "mask", "arrived", F.lit(None).cast(opened.schema["state"].dataType).alias("state")).unionByName(opened)
     spans = build_timeline(rows, rules["alarms"], rules["gap_ms"], rules["idle_ms"]).readings.select("vin", "ts", "span_start")
     rows = keep(rows.join(spans, ["vin", "ts"]))
-    days = rows.groupBy("vin", "span_start").agg(F.array_sort(F.collect_set("arrived")).alias("days"))
-    days = days.select("vin", "span_start", "days", F.posexplode("days").alias("at", "since"))
-    days = days.select("vin", "span_start", "since", F.coalesce(F.get("days", F.col("at") + 1), F.lit(never)).alias("until"))
-    # A span as it was on one day counts as a vehicle of its own.
-    rows = keep(rows.join(days, ["vin", "span_start"]).where("arrived <= since").withColumn("vin", F.struct("vin", "since", "until")))
+    rows = as_of_each_day(rows, ("vin", "span_start"), len(clocks))
     known = rows.where("state is not null").select("vin", "state.pos", "state.start_ms", F.col("ts").alias("end_ms"), "state.start_mileage")
     log, _ = steps.advance(rows.where("state is null"), known, MAX_TS_EXCLUSIVE + 2 * rules["idle_ms"], **rules)
     # A time-out holds from the day whose latest reading is beyond it.

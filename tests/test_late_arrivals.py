@@ -7,6 +7,7 @@ import random
 import pytest
 from model import episodes as model_episodes
 from model import update_log as model_log
+from pyspark.sql import functions as F
 
 from episodic.functions.catalog import ALARMS, MAX_TS_EXCLUSIVE
 from episodic.operators import parse
@@ -88,6 +89,21 @@ def test_daily_runs_correct_the_episode_table(spark, scratch_dir):
     assert daily.rejected_arrivals(spark, scratch_dir).count() == len(by_day)
 
 
+def test_days_that_waited_are_merged_at_once(spark, scratch_dir):
+    rows = arrived(6, 240)
+    iso = lambda r: (dt.date(1970, 1, 1) + dt.timedelta(days=r[0] // DAY)).isoformat()
+    days, history = sorted({iso(r) for r in rows}), {}
+    for day in days:
+        so_far = readings([r for r in rows if iso(r) <= day])
+        history = {e: history.get(e, day) for e in (set(model_episodes(so_far, 15_000)) if so_far else ())}
+    # Two runs: the second corrects what the first left, and skips its days.
+    for some in ([r for r in rows if iso(r) <= days[len(days) // 2]], rows):
+        assert daily.add_arrivals(line_table(spark, some), scratch_dir, F.col("received_at").cast("date").cast("string"))
+    assert not daily.add_arrivals(line_table(spark, rows), scratch_dir, F.col("received_at").cast("date").cast("string"))
+    found = [(r.vin, r.alarm, r.start_ms, r.end_ms, r.start_mileage, str(r.changed_on)) for r in daily.episode_table(spark, scratch_dir).collect()]
+    assert len(found) == len(history) and {r[:5]: r[5] for r in found} == history
+
+
 def test_whole_job_on_bare_text(spark, scratch_dir):
     rows = arrived(5, 150)
     feed = os.path.join(scratch_dir, "feed.txt")
