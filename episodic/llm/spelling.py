@@ -29,7 +29,7 @@ from episodic.llm.storage import saved
 LETTERS = "etaoinshrdlucmfwypvbgkjqxz" + "".join(chr(c) for c in range(0xC0, 0x100))
 PARTS = 8
 #: Words counted before a task hands its counts on.
-_HELD = 500_000
+_HELD = 100_000
 
 #: All such letters have one byte in Latin-1; the rest becomes a space.
 _ONLY_LETTERS = bytes(c if chr(c) in LETTERS else 32 for c in bytes(range(256)).lower())
