@@ -27,13 +27,15 @@ from episodic.functions.catalog import CLOSED, OPENED, TIMED_OUT
 
 OUTPUT_SCHEMA = (
     "vin string, pos int, start_ms bigint, end_ms bigint, status int, "
-    "start_mileage double, emit_ms bigint, snapshot boolean"
+    "start_mileage double, emit_ms bigint, snapshot boolean, copies int"
 )
 STATE_SCHEMA = (
     "span_last bigint, pos array<int>, start array<bigint>, last array<bigint>, "
     "odo array<double>, closed array<boolean>"
 )
-COLUMNS = ["vin", "pos", "start_ms", "end_ms", "status", "start_mileage", "emit_ms", "snapshot"]
+COLUMNS = ["vin", "pos", "start_ms", "end_ms", "status", "start_mileage", "emit_ms", "snapshot", "copies"]
+#: Readings looked at, and rows handed on, at a time: a busy vehicle has very many.
+BLOCK = 10_000
 
 
 class VehicleState:
@@ -82,7 +84,7 @@ class Tracker:
         for p, (start, last, odo, closed) in sorted(st.episodes.items()):
             if self.policy == "any_alarm" and closed:
                 continue
-            out.append((vin, p, start, last, TIMED_OUT, odo, emit, False))
+            out.append((vin, p, start, last, TIMED_OUT, odo, emit, False, 1))
         st.episodes.clear()
         st.span_last = None
 
@@ -99,12 +101,12 @@ class Tracker:
                 continue
             if self.policy == "any_alarm":
                 if not closed:
-                    out.append((vin, p, start, last, CLOSED, odo, t, False))
+                    out.append((vin, p, start, last, CLOSED, odo, t, False, 1))
                     ep[3] = True
             elif p in fired_set:
-                out.append((vin, p, start, last, CLOSED, odo, t, False))
+                out.append((vin, p, start, last, CLOSED, odo, t, False, 1))
             elif self.policy == "repeat":
-                out.extend([(vin, p, start, last, CLOSED, odo, t, False)] * weight)
+                out.append((vin, p, start, last, CLOSED, odo, t, False, weight))
         for p in fired:
             ep = st.episodes.get(p)
             if ep is not None and t - ep[1] <= self.gap:
@@ -112,14 +114,14 @@ class Tracker:
             else:
                 odo = odos.get(p)
                 st.episodes[p] = [t, t, odo, False]
-                out.append((vin, p, t, t, OPENED, odo, t, False))
+                out.append((vin, p, t, t, OPENED, odo, t, False, 1))
         st.span_last = t
 
     def snapshot(self, vin: str, st: VehicleState, out: list) -> None:
         """The vehicle's episodes still open, as ``snapshot`` rows."""
         for p, (start, last, odo, closed) in sorted(st.episodes.items()):
             if not closed:
-                out.append((vin, p, start, last, OPENED, odo, st.span_last, True))
+                out.append((vin, p, start, last, OPENED, odo, st.span_last, True, 1))
 
 
 def _compact(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -138,21 +140,24 @@ def _readings_by_time(pdf: pd.DataFrame, n: int):
     summed over lines)."""
     pdf = pdf.sort_values("ts", kind="stable")
     masks = pdf["mask"].to_numpy(dtype=np.int64)
-    bits = ((masks[:, None] >> np.arange(n)) & 1).astype(bool)
     odo = pdf["veh_odo"].to_numpy(dtype=float)
     ts = pdf["ts"].to_numpy(dtype=np.int64)
-    weight = 2 * bits.sum(axis=1) * pdf["cnt"].to_numpy(dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ts)) + 1  # rows are sorted: one pass, however long the batch
-    for begin, end in zip([0, *cuts], [*cuts, len(ts)]) if len(ts) else ():
-        t, sel = ts[begin], slice(begin, end)
-        b = bits[sel]
-        fired = np.nonzero(b.any(axis=0))[0].tolist()
-        odos = {}
-        for p in fired:
-            vals = odo[sel][b[:, p]]
-            vals = vals[~np.isnan(vals)]
-            odos[p] = float(vals.min()) if len(vals) else None
-        yield int(t), fired, odos, int(weight[sel].sum())
+    cnt = pdf["cnt"].to_numpy(dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ts, prepend=ts[0] - 1, append=ts[-1] + 1)) if len(ts) else ts  # rows are sorted: one pass, however long the batch
+    for at in range(0, len(cuts) - 1, BLOCK):
+        edges = cuts[at : at + BLOCK + 1]
+        first = edges[0]
+        bits = ((masks[first : edges[-1], None] >> np.arange(n)) & 1).astype(bool)
+        weight = 2 * bits.sum(axis=1) * cnt[first : edges[-1]]
+        for begin, end in zip(edges[:-1], edges[1:]):
+            b, km = bits[begin - first : end - first], odo[begin:end]
+            fired = np.nonzero(b.any(axis=0))[0].tolist()
+            odos = {}
+            for p in fired:
+                vals = km[b[:, p]]
+                vals = vals[~np.isnan(vals)]
+                odos[p] = float(vals.min()) if len(vals) else None
+            yield int(ts[begin]), fired, odos, int(weight[begin - first : end - first].sum())
 
 
 def make_state_function(n_alarms: int, gap_ms: int, idle_ms: int, policy: str = "any_alarm",
@@ -161,7 +166,8 @@ def make_state_function(n_alarms: int, gap_ms: int, idle_ms: int, policy: str =
 
     ``clock="event"`` times a vehicle out by event time (needs a watermark
     on the readings); ``"processing"`` by wall-clock time since its last
-    micro-batch with data, as a live job without replay would.
+    micro-batch with data, as a live job without replay would.  A row stands for
+    ``copies`` equal ones.
     """
     # Ship this module's code with the function, so Python workers need not
     # have the package installed.
@@ -186,6 +192,9 @@ def make_state_function(n_alarms: int, gap_ms: int, idle_ms: int, policy: str =
                 pdf = pdf[pdf["ts"] >= st.span_last]
             for t, fired, odos, weight in _readings_by_time(pdf, n_alarms):
                 tracker.apply(vin, st, t, fired, odos, weight, out)
+                if len(out) >= BLOCK:
+                    yield pd.DataFrame(out, columns=COLUMNS)
+                    out.clear()
             if snapshots:
                 tracker.snapshot(vin, st, out)
             if st.span_last is None:
