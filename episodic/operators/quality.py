@@ -54,8 +54,12 @@ def arrival_delay_by_gateway(accepted: DataFrame, late_ms: int) -> DataFrame:
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Readings without exact repeats (all columns compared, nulls equal)."""
-    return readings.dropDuplicates()
+    """Readings without exact repeats (all columns compared, nulls equal).
+
+    A task holds its distinct rows in memory, and a small part of a compressed file
+    may have very many.  So rows are first dealt out by their position."""
+    dealt = readings.withColumn("_row", F.monotonically_increasing_id()).repartition("_row").drop("_row")
+    return dealt.dropDuplicates()
 
 
 def flag_coverage(readings: DataFrame, alarms: Sequence[str]) -> DataFrame:

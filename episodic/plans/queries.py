@@ -139,7 +139,7 @@ def placeholder_vin_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.distinct_readings(read_table(spark, tables_dir, "readings"))
+    return quality.distinct_readings(spark.read.parquet(table_path(tables_dir, "readings")))
 
 
 def flag_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
