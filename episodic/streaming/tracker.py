@@ -134,15 +134,27 @@ def _compact(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _readings(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """All readings of one vehicle.  Most vehicles have one small chunk, which stays as
+    it is.  Of a busy one, each Arrow chunk is compacted as it arrives, so copies of a
+    line never pile up in memory."""
+    pdf = next(pdfs)
+    parts = [_compact(c[["ts", "mask", "veh_odo"]]) for c in pdfs]
+    if not parts:
+        return pdf
+    return _compact(pd.concat([_compact(pdf[["ts", "mask", "veh_odo"]]), *parts], ignore_index=True))
+
+
 def _readings_by_time(pdf: pd.DataFrame, n: int):
     """Readings of one vehicle merged per time: firing positions, least
     mileage per firing alarm, and the weight (twice the alarms firing,
     summed over lines)."""
-    pdf = pdf.sort_values("ts", kind="stable")
-    masks = pdf["mask"].to_numpy(dtype=np.int64)
-    odo = pdf["veh_odo"].to_numpy(dtype=float)
     ts = pdf["ts"].to_numpy(dtype=np.int64)
-    cnt = pdf["cnt"].to_numpy(dtype=np.int64)
+    order = np.argsort(ts, kind="stable")
+    ts = ts[order]
+    masks = pdf["mask"].to_numpy(dtype=np.int64)[order]
+    odo = pdf["veh_odo"].to_numpy(dtype=float)[order]
+    cnt = pdf["cnt"].to_numpy(dtype=np.int64)[order] if "cnt" in pdf.columns else np.ones(len(ts), np.int64)
     cuts = np.flatnonzero(np.diff(ts, prepend=ts[0] - 1, append=ts[-1] + 1)) if len(ts) else ts  # rows are sorted: one pass, however long the batch
     for at in range(0, len(cuts) - 1, BLOCK):
         edges = cuts[at : at + BLOCK + 1]
@@ -182,10 +194,7 @@ def make_state_function(n_alarms: int, gap_ms: int, idle_ms: int, policy: str =
             tracker.expire(vin, st, out)
             state.remove()
         else:
-            # Each Arrow chunk is compacted as it arrives, so copies of a
-            # line never pile up in memory.
-            parts = [_compact(c[["ts", "mask", "veh_odo"]]) for c in pdfs]
-            pdf = _compact(pd.concat(parts, ignore_index=True))
+            pdf = _readings(pdfs)
             st = VehicleState.load(state)
             if st.span_last is not None:
                 # Readings older than the vehicle's clock are late: dropped.
