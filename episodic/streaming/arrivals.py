@@ -68,13 +68,15 @@ def start_updates_by_arrival(
     if s.policy == "repeat":
         raise ValueError("the repeating policy needs every line, not only its reading")
     lines = parse.parse_telemetry(lines_stream(spark, landing, s), s.alarms, keep=LINE, ts_below=s.ts_below)
-    lines = lines.select(*LINE, "vin", "ts", "veh_odo", parse.alarm_mask(s.alarms).alias("mask"), "reject_reason")
+    received = epoch_ms(F.col("received_at"))
+    late = F.coalesce(received - F.col("ts") > lateness_ms, F.lit(False))
+    # A micro-batch is held in memory: only lines that go to a table as they are keep their text.
+    text = [F.when(F.col("reject_reason").isNotNull() | late, F.col(c)).alias(c) for c in LINE if c != "received_at"]
+    lines = lines.select(*text, "received_at", "vin", "ts", "veh_odo", parse.alarm_mask(s.alarms).alias("mask"), "reject_reason")
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         part = f"{batch_id:012d}"
         usable = F.col("reject_reason").isNull()
-        received = epoch_ms(F.col("received_at"))
-        late = F.coalesce(received - F.col("ts") > lateness_ms, F.lit(False))
         clock = batch.agg(F.max(received)).first()[0]
         if clock is None:
             return

@@ -52,6 +52,15 @@ def readings(rows):
     return [(vin, ts, odo, {ALARMS[i] for i in fired}) for _, vin, ts, odo, fired in rows if fired]
 
 
+def test_only_lines_that_are_kept_whole_hold_their_text(spark, scratch_dir, monkeypatch):
+    rows = [(T0, "A", T0, 1.0, (0,)), (T0 + DAY, "A", T0 + DAY, 1.0, ()), (T0 + 3 * DAY, "A", T0, 1.0, (0,))]
+    monkeypatch.setattr(arrivals, "lines_stream", lambda *_: line_table(spark, rows))
+    monkeypatch.setattr(arrivals, "start_per_batch", lambda lines, *_: lines)
+    held = arrivals.start_updates_by_arrival(spark, "", scratch_dir, "", S.StreamSettings(), 2 * DAY)
+    assert {r["value"] for r in held.collect()} == {None, "ok", text(*rows[2][1:])}
+    assert held.count() == 4 and held.where("received_at is null").count() == 0
+
+
 @pytest.mark.parametrize("deliveries", [1, 4])
 def test_stream_keeps_late_uploads(spark, scratch_dir, deliveries):
     rows = arrived()
