@@ -9,6 +9,7 @@ from episodic.operators import parse
 from episodic.operators import updates as U
 from episodic.plans import jobs
 from episodic.sources import versions
+from episodic.streaming import episodes
 from episodic.streaming import jobs as S
 
 LINE_COLUMNS = ["line_id", "gateway", "received_at", "value"]
@@ -173,3 +174,10 @@ def test_live_table_closed_episodes_and_ingest_equal_batch(spark, data_dir, scra
     typed = jobs.typed_readings(lines)
     assert same_rows(S.read_typed_readings(spark, readings), typed)
     assert same_rows(spark.read.parquet(quarantine), jobs.rejected_lines(lines))
+
+
+def test_only_late_and_rejected_lines_are_held_with_their_text(spark):
+    t0 = 1547727950000
+    lines = _lines(spark, [("V", t0), ("V", t0 + 20_000), ("V", 0)])
+    held = episodes._parsed(lines, S.StreamSettings(), F.col("ts") < t0 + 10_000).collect()
+    assert {r.line_id: r.value is not None for r in held} == {0: True, 1: False, 2: True}
