@@ -41,6 +41,9 @@ CASES = [
     ("ok", None, None, None, None, "malformed"),
     ("﻿", None, None, None, None, "malformed"),
     ('{"vin": "V1", "ts": 17', None, None, None, None, "malformed"),
+    ('{"vin":"V1","ts":1547727950000,"veh_odo":"NaN","alm_common_temp_diff":1}', "V1", 1547727950000, None, 1, None),
+    ('{"vin":"V1","ts":1547727950000,"alm_common_temp_diff":3000000000}', "V1", 1547727950000, None, None, None),
+    (GOOD + '],"objects":[' + GOOD, None, None, None, None, "malformed"),
 ]
 
 
