@@ -9,6 +9,7 @@ from episodic.operators import parse
 from episodic.operators import updates as U
 from episodic.plans import jobs
 from episodic.sources import versions
+from episodic.sources.tables import spread
 from episodic.streaming import episodes
 from episodic.streaming import jobs as S
 
@@ -181,3 +182,13 @@ def test_only_late_and_rejected_lines_are_held_with_their_text(spark):
     lines = _lines(spark, [("V", t0), ("V", t0 + 20_000), ("V", 0)])
     held = episodes._parsed(lines, S.StreamSettings(), F.col("ts") < t0 + 10_000).collect()
     assert {r.line_id: r.value is not None for r in held} == {0: True, 1: False, 2: True}
+
+
+def test_a_larger_file_gets_more_tasks(spark, scratch_dir):
+    """Not longer ones."""
+    path = os.path.join(scratch_dir, "one file")
+    spark.range(100_000).coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    few, many = (spread(table, task_bytes).rdd.getNumPartitions() for task_bytes in (10_000_000, 10_000))
+    assert few == spark.sparkContext.defaultParallelism < 30 <= many
+    assert spread(table, 10_000).count() == 100_000
